@@ -250,6 +250,55 @@ def risk_matrix(metrics: DataFrame, profiles: DataFrame, horizon_days: int = DEF
                          F.lit(horizon_days).cast("int").alias("forecast_horizon_days"))
 
 
+def _profile_bias(hazard: Column) -> Column:
+    expr = None
+    for name in HAZARDS:
+        cond = hazard == F.lit(name)
+        expr = F.when(cond, F.col(f"bias_{name}")) if expr is None else expr.when(cond, F.col(f"bias_{name}"))
+    return expr
+
+
+def score_requests(normalized: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Score each normalised request that names a known county and hazard.
+
+    Caller-supplied ``context`` values override the profile's default
+    climate; history defaults to the bias and the hazard signal to the
+    history, both clamped to [0, 1].
+    """
+    ctx = F.col("context")
+    rows = (normalized.filter(F.col("location_key").isNotNull() & F.col("hazard").isNotNull())
+            .join(F.broadcast(profiles), "location_key", "inner"))
+    measures = {m: F.coalesce(ctx[m], F.col(f"default_{m}"))
+                for m in ["temperature", "humidity", "precipitation", "wind_speed"]}
+    rows = rows.withColumns({f"_{m}": v for m, v in measures.items()})
+    rows = rows.withColumn("_raw_bias", _profile_bias(F.col("hazard")))
+    rows = rows.withColumns({
+        "bias": clamp01("_raw_bias"),
+        "climate": suitability_by_name(F.col("hazard"), F.col("_temperature"), F.col("_humidity"),
+                                       F.col("_precipitation"), F.col("_wind_speed")),
+        "history": clamp01(F.coalesce(ctx["history_signal"], F.col("_raw_bias"))),
+    }).withColumn("hazard_signal", clamp01(F.coalesce(ctx["hazard_signal"], F.col("history"))))
+    scored = score_components(rows, F.col("horizon_days"))
+    return scored.select("request_id", "location_key", "hazard", "horizon_days", "bias", "climate", "history",
+                         "hazard_signal", "score", "risk_level", "confidence", "drivers")
+
+
+def score_all_hazards(profiles: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Score all five hazards for every profile from its defaults alone (no observations)."""
+    t, h, p, w = (F.col(f"default_{c}") for c in ["temperature", "humidity", "precipitation", "wind_speed"])
+    rows = F.array(*[F.struct(F.lit(name).alias("hazard"), F.lit(i + 1).alias("hazard_order"),
+                              clamp01(F.col(f"bias_{name}")).alias("bias"),
+                              suitability(name, t, h, p, w).alias("climate"),
+                              clamp01(F.col(f"bias_{name}")).alias("history"),
+                              clamp01(F.col(f"bias_{name}")).alias("hazard_signal"),
+                              *[F.lit(WEIGHTS[name][j]).alias(f"_w{j}") for j in range(4)])
+                     for i, name in enumerate(HAZARDS)])
+    exploded = profiles.select("location_key", F.inline(rows))
+    scored = score_components(exploded, F.lit(horizon_days))
+    return scored.select("location_key", "hazard", F.col("hazard_order").cast("int").alias("hazard_order"),
+                         "climate", "score", "risk_level", "confidence", "drivers")
+
+
 def _dashboard_rank(hazard: Column) -> Column:
     expr = None
     for name, rank in DASHBOARD_HAZARD_RANK.items():
