@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.operators import clean, series
+from hazardlens.operators import clean, impute, series
 from hazardlens.plans import inputs
 from hazardlens.sources import curate
 
@@ -84,3 +84,8 @@ def check_observation_constraints(spark: SparkSession, data_dir: str) -> DataFra
                                      count_cols=["cases", "deaths", "hospitalizations"],
                                      id_rule="duplicate_record")
     return readings.unionByName(cases)
+
+
+def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlier-filtered daily climate with missing measures filled from the five nearest rows."""
+    return impute.knn_impute(zscore_outlier_filter(spark, data_dir).drop("n_stations"), MEASURES, k=5)
