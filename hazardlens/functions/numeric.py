@@ -16,9 +16,15 @@ def nan_to_null(x) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+# Values computed along different summation orders can land a hair below an exact half; the nudge
+# makes such halves round up the same way whatever the order of additions was.
+HALF_UP_NUDGE = 1e-9
+
+
 def round_half_up(x, digits: int) -> Column:
-    """Round to ``digits`` decimals with halves going up (Spark's ``round``)."""
-    return F.round(_col(x), digits)
+    """Round to ``digits`` decimals with halves going up: floor(x * 10^d + 0.5 + 1e-9) / 10^d."""
+    scale = float(10 ** digits)
+    return F.floor(_col(x) * scale + 0.5 + HALF_UP_NUDGE) / scale
 
 
 def clamp01(x) -> Column:

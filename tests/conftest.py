@@ -41,3 +41,8 @@ def odd_dir(data_root):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="hazardlens-case-")
+
+
+def pytest_configure(config):
+    import sys
+    sys.path.insert(0, os.path.dirname(__file__))
