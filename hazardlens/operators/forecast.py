@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazardlens.session import ship_package
+
 Z_95 = 1.96
 DEFAULT_SIGMA = 0.02
 ALLOCATION_BAND = (0.85, 1.15)
@@ -163,6 +165,7 @@ def _spline_group(points: int, min_points: int):
 
 def spline_resample(df: DataFrame, col: str, points: int = 300, min_points: int = 5, time: str = "date") -> DataFrame:
     """Per county, average duplicate dates and resample ``col`` with a not-a-knot cubic spline."""
+    ship_package(df.sparkSession)
     first = Window.partitionBy("location_key")
     pts = (df.filter(F.col(col).isNotNull())
            .groupBy("location_key", time).agg(F.avg(F.col(col).cast("double")).alias("value"))

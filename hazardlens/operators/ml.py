@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.operators.ordering import with_global_rank
-from hazardlens.session import checkpoint_root
+from hazardlens.session import checkpoint_root, ship_package
 
 
 # --------------------------------------------------------------------------- logistic baseline
@@ -250,6 +250,7 @@ def train_mlp(windows: DataFrame, hidden=(64, 32), max_epochs: int = 500, epochs
     not improved for ``patience_epochs`` epochs or after ``max_epochs``.
     """
     spark = windows.sparkSession
+    ship_package(spark)
     keyed = windows.withColumn("_val", _unit_hash(seed, *[F.col(c) for c in windows.columns
                                                           if c not in ("x", "y")]) < val_fraction)
     width = len(windows.select("x").first()["x"])
@@ -316,6 +317,7 @@ def train_mlp(windows: DataFrame, hidden=(64, 32), max_epochs: int = 500, epochs
 
 def mlp_predict(df: DataFrame, model: dict, x_col: str = "x", out: str = "prediction") -> DataFrame:
     """Add the network's prediction for each window (Arrow-batched pandas UDF)."""
+    ship_package(df.sparkSession)
     payload = json.dumps({k: model[k] for k in ("sizes", "weights", "x_mean", "x_std", "y_mean", "y_std")})
 
     @F.pandas_udf("double")

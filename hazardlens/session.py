@@ -56,3 +56,30 @@ def run_folder(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python on executors (pandas UDFs, grouped and mapped
+    pandas functions) need the package there.  A zip of it is written to the
+    shared checkpoint folder and added with ``addPyFile``, the standard way
+    to ship code with a job.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = run_folder(spark, "pyfiles")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        return
+    archive = shutil.make_archive(os.path.join(local, "hazardlens"), "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
