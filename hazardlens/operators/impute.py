@@ -44,11 +44,16 @@ def _bits(mask: int, d: int) -> list[int]:
 
 def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...] = ("location_key", "date"),
                tie_cols: tuple[str, ...] = ("date", "location_key"), rings: tuple[int, ...] = (1, 3)) -> DataFrame:
-    """Fill NULL cells of ``cols`` with the mean of the ``k`` nearest donors (see module doc)."""
+    """Fill NULL cells of ``cols`` with the mean of the ``k`` nearest donors (see module doc).
+
+    Returns the key columns and the filled ``cols`` (as double), one row per input row.
+    """
     spark = df.sparkSession
     d = len(cols)
     keys = list(keys)
-    base = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).withColumn("_mask", _mask_expr(cols))
+    checkpoint_root(spark)
+    base = (df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).withColumn("_mask", _mask_expr(cols))
+            .checkpoint(eager=True))
     # Planning parameters: a few scalars and the distinct missing-value patterns (at most 2^d).
     stats = base.agg(*[F.stddev_pop(c).alias(f"s{j}") for j, c in enumerate(cols)],
                      *[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)]).first()
@@ -62,7 +67,7 @@ def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...]
     combos = [(q, c, dm, q & dm) for q in masks if q != full for c in range(d) if not q >> c & 1
               for dm in masks if dm >> c & 1 and q & dm]
     if not any(q != full for q in masks):
-        return df
+        return base.drop("_mask")
 
     def width(dm: int, t: int) -> float:
         # Distances are isotropic in raw units, so all shared columns get one cell width: the
@@ -95,7 +100,6 @@ def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...]
     donors = (base.join(F.broadcast(donor_pairs), F.col("_mask") == F.col("_dmask"))
               .select(*[F.col(x).alias(f"_d_{x}") for x in keys], *[F.col(c).alias(f"_d_{c}") for c in cols],
                       "_dmask", "_t"))
-    checkpoint_root(spark)
     donors = donors.withColumn("_cell", cells("_d_")).checkpoint(eager=True)
 
     queries = (base.filter(F.col("_mask") != full)
@@ -136,7 +140,7 @@ def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...]
                  .join(F.broadcast(off_df), "_t")
                  .withColumn("_cell", F.zip_with("_qcell", "_off", lambda a, b: a + b))
                  .drop("_qcell", "_off"))
-        best = top_k(pair_rows(probe, donors))
+        best = top_k(pair_rows(probe, donors)).checkpoint(eager=True)
         verdict = (best.groupBy(*qkeys)
                    .agg(F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_kth"), F.first("_unit").alias("_u"))
                    .withColumn("_ok", (F.col("_n") == k) & (F.col("_kth") <= F.col("_u") * r))
@@ -145,6 +149,8 @@ def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...]
         settled = done if settled is None else settled.unionByName(done)
         open_keys = pending.select(*qkeys).distinct().join(verdict.filter("_ok"), qkeys, "left_anti")
         pending = pending.join(open_keys, qkeys, "left_semi").checkpoint(eager=True)
+        if pending.isEmpty():
+            break
     # Whatever is still open is answered against every donor of its patterns.
     if not pending.isEmpty():
         rest = top_k(pair_rows(pending, donors.drop("_cell"))).select(*qkeys, "_v")
@@ -152,9 +158,9 @@ def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...]
     filled = (settled.groupBy(*qkeys).agg(F.avg("_v").alias("_fill"))
               .groupBy(*keys).agg(*[F.max(F.when(F.col("_c") == j, F.col("_fill"))).alias(f"_f{j}")
                                     for j in range(d)]))
-    out = df.join(filled, keys, "left")
+    out = base.drop("_mask").join(filled, keys, "left")
     projected = []
-    for c in df.columns:
+    for c in [c for c in df.columns if c in keys or c in cols]:
         if c in cols:
             j = cols.index(c)
             projected.append(F.coalesce(F.col(c).cast("double"), F.col(f"_f{j}"), F.lit(means[j])).alias(c))

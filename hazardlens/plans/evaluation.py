@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hazardlens.operators import evaluate, labels, series as series_ops
 from hazardlens.operators.risk import suitability
 from hazardlens.plans import series
+from hazardlens.session import checkpoint_root
 from hazardlens.sources.tables import write_dataset
 
 TARGET_F1 = 0.85
@@ -45,8 +46,14 @@ def scored_test_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_months(series.fill_forward_backward(spark, data_dir))
 
 
+def _scored(spark, data_dir):
+    """Scored county-months, checkpointed once: the metric jobs below each read them several times."""
+    checkpoint_root(spark)
+    return scored_test_months(spark, data_dir).checkpoint(eager=True)
+
+
 def _test(spark, data_dir):
-    return scored_test_months(spark, data_dir).filter(F.col("split") == "test")
+    return _scored(spark, data_dir).filter(F.col("split") == "test")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +78,13 @@ def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 at twenty thresholds on validation months; the best threshold is tuned there, not on test."""
-    val = scored_test_months(spark, data_dir).filter(F.col("split") == "validation")
+    val = _scored(spark, data_dir).filter(F.col("split") == "validation")
     return evaluate.threshold_sweep(val)
 
 
 def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the tuned rule against an all-zero baseline, and the F1 target check."""
-    scored = scored_test_months(spark, data_dir)
+    scored = _scored(spark, data_dir)
     best = evaluate.threshold_sweep(scored.filter(F.col("split") == "validation")).filter("best") \
         .select("threshold").scalar()
     test = scored.filter(F.col("split") == "test")
