@@ -11,7 +11,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazardlens.operators import evaluate, labels, ml
+from pyspark.ml.functions import vector_to_array
+
+from hazardlens.operators import evaluate, explain, labels, ml
 from hazardlens.operators import series as series_ops
 from hazardlens.plans import series
 from hazardlens.session import run_folder
@@ -193,3 +195,41 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 12) -> D
     return pred.select("location_key", F.col("step").cast("int").alias("step"), "date",
                        F.greatest(F.lit(lo), F.least(F.lit(hi), F.col("prediction"))).alias("value"))
 
+
+
+def _trained_classifier(spark, data_dir):
+    stacked, _ = _stacked(spark, data_dir)
+    stacked = stacked.checkpoint(eager=True)
+    model = _fit_classifier(stacked)
+    names = _lag_features(series.add_lag_features(spark, data_dir)) + ["sequence_prediction"]
+    return stacked, model, names
+
+
+def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TreeSHAP value of every feature for every stacked county-month, with base value and margin."""
+    stacked, model, names = _trained_classifier(spark, data_dir)
+    shap = explain.shap_values(stacked, model, "features", ["location_key", "date"])
+    name_arr = F.array(*[F.lit(n) for n in names])
+    return shap.select("location_key", "date", F.posexplode("shap").alias("i", "shap_value"), "base", "margin") \
+        .select("location_key", "date", F.element_at(name_arr, F.col("i") + 1).alias("feature"), "shap_value",
+                F.col("base").alias("base_value"), "margin")
+
+
+def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute TreeSHAP value over all stacked county-months."""
+    stacked, model, names = _trained_classifier(spark, data_dir)
+    shap = explain.shap_values(stacked, model, "features", ["location_key", "date"])
+    return explain.global_importance(shap, names).select("rank", "feature", "mean_abs_shap")
+
+
+def local_explanations(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
+    """Top-ten surrogate weights for every county-month the classifier puts at or above ``min_probability``."""
+    stacked, model, names = _trained_classifier(spark, data_dir)
+    scored = ml.outbreak_probability(model, stacked)
+    high = scored.filter(F.col("probability") >= min_probability).select(
+        F.concat_ws("|", "location_key", F.col("date").cast("string")).alias("row_id"),
+        vector_to_array("features").alias("features"))
+    background = stacked.filter(F.col("split") == "train").select("features")
+    out = explain.local_explanations(high, background, model, "features", "row_id", names)
+    return out.select(F.split("row_id", r"\|")[0].alias("location_key"),
+                      F.to_date(F.split("row_id", r"\|")[1]).alias("date"), "rank", "feature", "weight")
