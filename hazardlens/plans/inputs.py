@@ -14,12 +14,16 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def climate_as_of(spark: SparkSession, data_dir: str) -> Column:
-    """Latest date of the daily climate table, as a lazy scalar subquery.
+    """Latest date of the daily climate table, as a literal.
 
     Every reading yields a daily row, so this is the latest obs_date of the
-    raw feed: a one-column scan instead of the full curation.
+    raw feed: a one-column scan instead of the full curation.  It is fetched
+    once (a single value) so that the recent-window filters built on it are
+    literals, which Spark pushes into the Parquet scans to skip row groups
+    and prunes partitions with, instead of reading the whole history.
     """
-    return raw(spark, data_dir, "climate_readings").agg(F.max("obs_date")).scalar()
+    latest = raw(spark, data_dir, "climate_readings").agg(F.max("obs_date")).first()[0]
+    return F.lit(latest).cast("date")
 
 
 def daily_climate(spark: SparkSession, data_dir: str, since: Column | None = None) -> DataFrame:

@@ -26,18 +26,18 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumns({m: nan_to_null(m) for m in MEASURES})
 
 
-def latest_station_readings(readings: DataFrame) -> DataFrame:
+def latest_station_readings(readings: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """One reading per station and day: the latest received_at, ties to the larger reading_id.
 
     Exact re-sends share reading_id and received_at, so they collapse here
     without a separate whole-row de-duplication.  NaN measures become NULL.
+    ``payload`` limits the carried columns (the scan then reads only those).
     """
+    payload = payload or ["reading_id", "location_key", *MEASURES, "source", "received_at"]
     cleaned = clean_readings(readings)
     latest = (cleaned.groupBy("station_id", "obs_date")
-              .agg(F.max_by(F.struct("reading_id", "location_key", *MEASURES, "source", "received_at"),
-                            F.struct("received_at", "reading_id")).alias("r")))
-    return latest.select("station_id", "obs_date", "r.reading_id", "r.location_key",
-                         *[f"r.{m}" for m in MEASURES], "r.source", "r.received_at")
+              .agg(F.max_by(F.struct(*payload), F.struct("received_at", "reading_id")).alias("r")))
+    return latest.select("station_id", "obs_date", *[f"r.{c}" for c in payload])
 
 
 def station_days_to_daily(station_days: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def daily_climate(readings: DataFrame) -> DataFrame:
     Columns: location_key, date, temperature, humidity, precipitation,
     wind_speed (means of the day's kept station readings), n_stations.
     """
-    return station_days_to_daily(latest_station_readings(readings))
+    return station_days_to_daily(latest_station_readings(readings, ["location_key", *MEASURES]))
 
 
 def normalise_disease(c) -> F.Column:
