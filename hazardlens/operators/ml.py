@@ -353,3 +353,42 @@ def outbreak_probability(model, df: DataFrame, features_col: str = "features") -
         data = df.withColumn(features_col, array_to_vector(features_col))
     return model.transform(data).withColumn("probability", vector_to_array("probability")[1]) \
         .drop("rawPrediction", "prediction")
+
+
+# --------------------------------------------------------------------------- recursive feature elimination
+
+def select_by_rfe(df: DataFrame, target: str, candidates: list[str], keep: int = 10, trees: int = 100,
+                  rate: float = 0.1, seed: int = 42) -> DataFrame:
+    """Recursive feature elimination with boosted regression trees.
+
+    Fits ``trees`` trees on the remaining candidates, drops the one with the
+    smallest importance (ties: the later candidate), and repeats until
+    ``keep`` remain.  Returns (feature, step_removed, importance_at_removal)
+    for every candidate; kept features have step_removed NULL and their last
+    importance.  The training rows are checkpointed once and reused by every
+    fit.
+    """
+    from pyspark.ml.regression import GBTRegressor
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in candidates],
+                     F.col(target).cast("double").alias("_y")).na.drop().checkpoint(eager=True)
+    remaining = list(candidates)
+    removed: list[tuple[str, int | None, float]] = []
+    importances: list[float] = []
+    step = 0
+    while True:
+        vec = data.select(array_to_vector(F.array(*[F.col(c) for c in remaining])).alias("features"), "_y")
+        model = GBTRegressor(featuresCol="features", labelCol="_y", maxIter=trees, stepSize=rate,
+                             seed=seed).fit(vec)
+        importances = model.featureImportances.toArray().tolist()
+        if len(remaining) <= keep:
+            break
+        step += 1
+        weakest = min(range(len(remaining)), key=lambda i: (importances[i], -i))
+        removed.append((remaining[weakest], step, importances[weakest]))
+        remaining.pop(weakest)
+    rows = removed + [(name, None, imp) for name, imp in zip(remaining, importances)]
+    return spark.createDataFrame(rows, "feature string, step_removed int, importance double") \
+        .withColumn("kept", F.col("step_removed").isNull())

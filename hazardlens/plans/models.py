@@ -233,3 +233,9 @@ def local_explanations(spark: SparkSession, data_dir: str, min_probability: floa
     out = explain.local_explanations(high, background, model, "features", "row_id", names)
     return out.select(F.split("row_id", r"\|")[0].alias("location_key"),
                       F.to_date(F.split("row_id", r"\|")[1]).alias("date"), "rank", "feature", "weight")
+
+
+def select_by_rfe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive feature elimination (100 trees, rate 0.1) over the lagged features down to ten."""
+    lagged = series.add_lag_features(spark, data_dir)
+    return ml.select_by_rfe(lagged, TARGET, _lag_features(lagged), keep=10, trees=100, rate=0.1)
