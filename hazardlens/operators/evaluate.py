@@ -85,8 +85,9 @@ def roc_auc(df: DataFrame, label: str = "label", prob: str = "probability") -> D
         F.when((totals["p"] > 0) & (totals["n"] > 0), F.col("_w") / (totals["p"] * totals["n"])).alias("auc"))
 
 
-def sweep_thresholds(n: int = 20, lo: float = 0.1, hi: float = 0.9) -> list[float]:
-    return [lo + i * (hi - lo) / (n - 1) for i in range(n)]
+def sweep_thresholds(n: int = 20, lo: float = 0.1, span: float = 0.8) -> list[float]:
+    """``lo + i * span / (n - 1)`` for i = 0 .. n - 1 (0.1 to 0.9 in twenty steps by default)."""
+    return [lo + i * span / (n - 1) for i in range(n)]
 
 
 def threshold_sweep(df: DataFrame, label: str = "label", prob: str = "probability",
