@@ -89,3 +89,10 @@ def check_observation_constraints(spark: SparkSession, data_dir: str) -> DataFra
 def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier-filtered daily climate with missing measures filled from the five nearest rows."""
     return impute.knn_impute(zscore_outlier_filter(spark, data_dir).drop("n_stations"), MEASURES, k=5)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r between every pair of monthly measures on pairwise-complete county-months."""
+    from hazardlens.operators import profile
+    monthly = monthly_county_series(spark, data_dir)
+    return profile.correlation_matrix(monthly, MEASURES + ["malaria_cases", "cases"])
