@@ -20,42 +20,49 @@ TARGET = "malaria_cases"
 STEPS = 12
 
 
-def _scaled_history(spark, data_dir):
-    filled = series.fill_forward_backward(spark, data_dir)
+def _scaled_history(filled: DataFrame):
     stats = filled.agg(F.struct(F.min(TARGET).alias("lo"), F.max(TARGET).alias("hi"))).scalar()
-    return filled, stats["lo"], stats["hi"]
+    return stats["lo"], stats["hi"]
+
+
+def _forecast(filled: DataFrame) -> tuple[DataFrame, F.Column, F.Column]:
+    lo, hi = _scaled_history(filled)
+    scaled = filled.withColumn("p", fc.scale_with(filled, TARGET, lo, hi))
+    return series_ops.seasonal_replay(scaled, ["p"], steps=STEPS, period=12, step_base=1), lo, hi
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled malaria forecast per county for 12 months, replaying its last 12 months."""
-    filled, lo, hi = _scaled_history(spark, data_dir)
-    scaled = filled.withColumn("p", fc.scale_with(filled, TARGET, lo, hi))
-    return series_ops.seasonal_replay(scaled, ["p"], steps=STEPS, period=12, step_base=1)
+    fut, _, _ = _forecast(series.filled_series(spark, data_dir))
+    return fut
+
+
+def _intervals(filled: DataFrame) -> DataFrame:
+    fut, lo, hi = _forecast(filled)
+    return fc.intervals(fut, lo, hi)
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast with widening bands, in case units."""
-    filled, lo, hi = _scaled_history(spark, data_dir)
-    scaled = filled.withColumn("p", fc.scale_with(filled, TARGET, lo, hi))
-    fut = series_ops.seasonal_replay(scaled, ["p"], steps=STEPS, period=12, step_base=1)
-    return fc.intervals(fut, lo, hi)
+    return _intervals(series.filled_series(spark, data_dir))
 
 
 def allocate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cholera, dengue and diarrheal forecasts from the malaria forecast and historical ratios."""
     monthly = series.monthly_health(inputs.daily_health(spark, data_dir))
-    return fc.allocate(forecast_intervals(spark, data_dir), monthly, ["cholera", "dengue", "diarrheal"])
+    return fc.allocate(_intervals(series.filled_series(spark, data_dir)), monthly, ["cholera", "dengue", "diarrheal"])
 
 
 def forecast_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one forecast run labelled for 7, 30, 90 and 365-day horizons."""
-    last = series.fill_forward_backward(spark, data_dir).groupBy("location_key").agg(F.max("date").alias("_last"))
-    return fc.horizons(forecast_intervals(spark, data_dir), last)
+    filled = series.filled_series(spark, data_dir)
+    last = filled.groupBy("location_key").agg(F.max("date").alias("_last"))
+    return fc.horizons(_intervals(filled), last)
 
 
 def stitch_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = series.fill_forward_backward(spark, data_dir)
-    return fc.stitch(history, forecast_intervals(spark, data_dir), TARGET, span=STEPS)
+    history = series.filled_series(spark, data_dir)
+    return fc.stitch(history, _intervals(history), TARGET, span=STEPS)
 
 
 def burden_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazardlens.operators import clean, impute, series
 from hazardlens.plans import inputs
+from hazardlens.session import checkpoint_root
 from hazardlens.sources import curate
 
 MEASURES = curate.MEASURES
@@ -96,3 +97,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from hazardlens.operators import profile
     monthly = monthly_county_series(spark, data_dir)
     return profile.correlation_matrix(monthly, MEASURES + ["malaria_cases", "cases"])
+
+
+def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``fill_forward_backward`` checkpointed once, for jobs that read the series several times."""
+    checkpoint_root(spark)
+    return fill_forward_backward(spark, data_dir).checkpoint(eager=True)
