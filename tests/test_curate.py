@@ -67,3 +67,18 @@ def test_disaster_events_flags(spark, odd_dir):
 @pytest.mark.parametrize("name", ["climate_readings", "case_reports"])
 def test_declared_schemas_read(spark, small_dir, name):
     assert inputs.raw(spark, small_dir, name).count() > 0
+
+
+def test_approx_quantiles_rank_error_within_one_percent(spark, odd_dir):
+    from hazardlens.plans import profiling
+
+    got = profiling.approx_measure_quantiles(spark, odd_dir).toPandas()
+    raw = pd.read_parquet(table_path(odd_dir, "climate_readings")).drop_duplicates("reading_id")
+    for r in got.itertuples(index=False):
+        vals = np.sort(raw.loc[raw["location_key"] == r.location_key, r.measure].dropna().to_numpy())
+        assert len(vals) == r.n
+        for q, v in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+            assert v in vals
+            lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right")
+            target = q * len(vals)
+            assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
