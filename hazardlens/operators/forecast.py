@@ -30,8 +30,9 @@ def intervals(forecast: DataFrame, lo, hi, sigma: float = DEFAULT_SIGMA, step: s
               p: str = "p") -> DataFrame:
     """Bands p +- 1.96 sigma sqrt(h) clipped to [0, 1], then value and bands back in raw units."""
     half = F.lit(Z_95 * sigma) * F.sqrt(F.col(step).cast("double"))
-    lower = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col(p) - half))
-    upper = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col(p) + half))
+    missing = F.col(p).isNull()
+    lower = F.when(~missing, F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col(p) - half)))
+    upper = F.when(~missing, F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col(p) + half)))
     rng = hi - lo
     return forecast.select(*[c for c in forecast.columns if c != p],
                            (F.col(p) * rng + lo).alias("value"), (lower * rng + lo).alias("lower"),
