@@ -174,3 +174,33 @@ def climate_snapshot(climate: DataFrame) -> DataFrame:
         F.max("date").alias("as_of"),
         *[round_half_up(F.avg(m), 1).alias(m) for m in ["temperature", "humidity", "precipitation", "wind_speed"]],
         round_half_up(F.sqrt(F.avg(F.pow(F.col("temperature") - overall, 2))), 3).alias("temperature_rms_anomaly"))
+
+
+def station_coverage(readings: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Feed quality per station and month: days reported, gaps, re-sends, corrections, late and missing values.
+
+    A first aggregation per station and day (small groups) counts the day's
+    rows, distinct readings and late arrivals; the second rolls days up to
+    months with partial aggregation, so a busy county never gathers in one
+    task.  ``gap_days`` counts days of the month between the station's first
+    and last reported day of that month that have no reading.
+    """
+    measures = ["temperature", "humidity", "precipitation", "wind_speed"]
+    missing = sum((F.col(m).isNull() | F.isnan(m)).cast("int") for m in measures)
+    day_end = F.to_timestamp(F.date_add(F.col("obs_date"), 1))
+    late = F.col("received_at") > day_end + F.make_interval(days=F.lit(late_after_days))
+    per_day = (readings.groupBy("station_id", "obs_date")
+               .agg(F.first("location_key").alias("location_key"), F.count(F.lit(1)).alias("_rows"),
+                    F.count_distinct("reading_id").alias("_readings"), F.count_if(late).alias("_late"),
+                    F.sum(missing).alias("_missing")))
+    month = F.trunc("obs_date", "month")
+    return (per_day.groupBy("station_id", month.alias("month"))
+            .agg(F.first("location_key").alias("location_key"),
+                 F.count(F.lit(1)).alias("days_reported"),
+                 (F.datediff(F.max("obs_date"), F.min("obs_date")) + 1 - F.count(F.lit(1))).alias("gap_days"),
+                 F.sum(F.col("_rows") - F.col("_readings")).alias("resent_rows"),
+                 F.sum(F.col("_readings") - 1).alias("corrections"),
+                 F.sum("_late").alias("late_rows"),
+                 F.sum("_missing").cast("bigint").alias("missing_values"))
+            .select("station_id", "location_key", "month", "days_reported", "gap_days", "resent_rows",
+                    "corrections", "late_rows", "missing_values"))

@@ -87,3 +87,8 @@ def disease_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.climate_snapshot(daily_climate(spark, data_dir))
+
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month: reported days, gaps, re-sends, corrections, late rows and missing values."""
+    return profile.station_coverage(inputs.raw(spark, data_dir, "climate_readings"))

@@ -82,3 +82,24 @@ def test_approx_quantiles_rank_error_within_one_percent(spark, odd_dir):
             lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right")
             target = q * len(vals)
             assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
+
+
+def test_station_coverage_matches_pandas(spark, odd_dir):
+    from hazardlens.plans import profiling
+
+    got = profiling.station_coverage(spark, odd_dir).toPandas().set_index(["station_id", "month"]).sort_index()
+    raw = pd.read_parquet(table_path(odd_dir, "climate_readings"))
+    raw["month"] = pd.to_datetime(raw["obs_date"]).dt.to_period("M").dt.to_timestamp().dt.date
+    late = raw["received_at"] > (pd.to_datetime(raw["obs_date"]) + pd.Timedelta(days=8)).dt.tz_localize("UTC")
+    raw["late"] = late.astype(int)
+    raw["missing"] = raw[MEASURES].isna().sum(axis=1)
+    for (station, month), grp in raw.groupby(["station_id", "month"]):
+        row = got.loc[(station, month)]
+        days = grp["obs_date"].nunique()
+        assert row["days_reported"] == days
+        span = (pd.to_datetime(grp["obs_date"]).max() - pd.to_datetime(grp["obs_date"]).min()).days + 1
+        assert row["gap_days"] == span - days
+        assert row["resent_rows"] == len(grp) - grp.groupby("obs_date")["reading_id"].nunique().sum()
+        assert row["corrections"] == grp.groupby("obs_date")["reading_id"].nunique().sum() - days
+        assert row["late_rows"] == grp["late"].sum()
+        assert row["missing_values"] == grp["missing"].sum()
