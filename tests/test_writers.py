@@ -37,3 +37,38 @@ def test_monthly_panel_written(spark, small_dir, scratch_dir):
     panel = spark.read.parquet(path)
     assert panel.columns[:2] == ["location", "date"]
     assert panel.filter(F.col("cases") != F.col("malaria_cases")).count() == 0
+
+
+def test_readers_fall_back_and_parse(spark, scratch_dir):
+    import json
+
+    from hazardlens.operators.clean import drop_nonfinite
+    from hazardlens.sources.tables import read_dataset, read_json_records
+
+    csv = os.path.join(scratch_dir, "climate.csv")
+    with open(csv, "w") as fh:
+        fh.write("date,location,temperature\n2024-01-01,a,21.5\n2024-01-02,a,\n")
+    schema = "date date, location string, temperature double"
+    df = read_dataset(spark, os.path.join(scratch_dir, "missing.parquet"), csv, schema=schema)
+    assert df.count() == 2 and dict(df.dtypes)["date"] == "date"
+    assert drop_nonfinite(df, ["temperature"]).count() == 1
+    records = os.path.join(scratch_dir, "events.json")
+    with open(records, "w") as fh:
+        json.dump([{"date": "2024-02-01", "location": "a", "severity_score": 3.5},
+                   {"date": "2024-02-02", "location": "b", "severity_score": None}], fh)
+    events = read_json_records(spark, records, "date date, location string, severity_score double")
+    assert events.count() == 2 and events.filter("severity_score IS NULL").count() == 1
+
+
+def test_report_state_and_clean_climate_writers(spark, small_dir, scratch_dir):
+    state_path, rejected_path = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "rejected_updates")
+    reports.write_report_state(spark, small_dir, state_path, rejected_path)
+    first = _rows(spark.read.parquet(state_path))
+    reports.write_report_state(spark, small_dir, state_path, rejected_path)
+    assert _rows(spark.read.parquet(state_path)) == first
+    table, stats = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "stats")
+    ingest.write_clean_climate(spark, small_dir, table, stats)
+    assert {r.column_name for r in spark.read.parquet(stats).collect()} == {
+        "temperature", "humidity", "precipitation", "wind_speed"}
+    scaled = spark.read.parquet(table)
+    assert scaled.filter((F.col("temperature") < 0) | (F.col("temperature") > 1)).count() == 0
