@@ -16,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from hazardlens.operators import evaluate, explain, labels, ml
 from hazardlens.operators import series as series_ops
 from hazardlens.plans import series
-from hazardlens.session import run_folder
+from hazardlens.session import checkpoint_root, run_folder
+from hazardlens.sources.tables import _exists, fingerprint, table_path
 
 CLIMATE = series.MEASURES
 TARGET = "malaria_cases"
@@ -152,6 +153,20 @@ def train_outbreak_model(spark: SparkSession, data_dir: str, bundle_path: str |
         F.col("n").alias("test_rows"), F.col("f1").alias("test_f1"), F.col("accuracy").alias("test_accuracy"))
 
 
+def shared_bundle(spark: SparkSession, data_dir: str) -> str:
+    """The saved bundle for the current contents of ``data_dir``, trained once and then reused.
+
+    Bundles live under the shared checkpoint folder, keyed by a fingerprint of
+    the input tables, so scoring and explanation jobs load the model that the
+    training job saved instead of retraining; new input data gets a new bundle.
+    """
+    inputs_used = [table_path(data_dir, t) for t in ("climate_readings", "case_reports")]
+    path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/bundles/{fingerprint(spark, inputs_used)}"
+    if not _exists(spark, f"{path}/meta"):
+        train_outbreak_model(spark, data_dir, path).collect()
+    return path
+
+
 def load_bundle(spark: SparkSession, bundle_path: str):
     from pyspark.ml.classification import GBTClassificationModel
     meta = json.loads(spark.read.text(f"{bundle_path}/meta").first()[0])
@@ -159,10 +174,8 @@ def load_bundle(spark: SparkSession, bundle_path: str):
 
 
 def predict_outbreaks(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
-    """Score panel rows with a saved bundle (trained here first when no bundle is given)."""
-    if bundle_path is None:
-        bundle_path = run_folder(spark, "outbreak-bundle")
-        train_outbreak_model(spark, data_dir, bundle_path).collect()
+    """Score panel rows with a saved bundle (the shared bundle of ``data_dir`` when none is given)."""
+    bundle_path = bundle_path or shared_bundle(spark, data_dir)
     model, meta = load_bundle(spark, bundle_path)
     stacked, _ = _stacked(spark, data_dir, meta["network"])
     scored = ml.outbreak_probability(model, stacked)
@@ -198,11 +211,9 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 12) -> D
 
 
 def _trained_classifier(spark, data_dir):
-    stacked, _ = _stacked(spark, data_dir)
-    stacked = stacked.checkpoint(eager=True)
-    model = _fit_classifier(stacked)
-    names = _lag_features(series.add_lag_features(spark, data_dir)) + ["sequence_prediction"]
-    return stacked, model, names
+    model, meta = load_bundle(spark, shared_bundle(spark, data_dir))
+    stacked, _ = _stacked(spark, data_dir, meta["network"])
+    return stacked.checkpoint(eager=True), model, meta["features"]
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
