@@ -392,3 +392,58 @@ def select_by_rfe(df: DataFrame, target: str, candidates: list[str], keep: int =
     rows = removed + [(name, None, imp) for name, imp in zip(remaining, importances)]
     return spark.createDataFrame(rows, "feature string, step_removed int, importance double") \
         .withColumn("kept", F.col("step_removed").isNull())
+
+
+# --------------------------------------------------------------------------- cross-validated search
+
+def boosted_tree_grid(depths=(4, 7, 10), trees=(150, 250, 350), rates=(0.01, 0.05, 0.1),
+                      row_samples=(0.8, 0.9), column_samples=(0.7, 0.8, 0.9)) -> list[dict]:
+    """Every combination of the settings (162 by default), in a fixed order."""
+    import itertools
+
+    return [{"depth": d, "trees": t, "rate": r, "subsample": s, "feature_subset": str(c)}
+            for d, t, r, s, c in itertools.product(depths, trees, rates, row_samples, column_samples)]
+
+
+def grid_search(train: DataFrame, id_col: str, features_col: str, label: str, grid: list[dict], folds: int = 5,
+                seed: int = 42, smote_k: int = 3, threshold: float = 0.5):
+    """Cross-validated search for the boosted-tree setting with the best mean positive-class F1.
+
+    Folds are stratified by label; the minority class of each training fold
+    is oversampled with SMOTE inside the fold, so synthetic rows never leak
+    into the fold that scores them.  The best setting (first on ties) is
+    refitted on all training rows, again oversampled.  Returns the per-setting
+    scores as a DataFrame and the refitted model.  ``features_col`` holds
+    arrays of doubles.
+    """
+    from hazardlens.operators.evaluate import classification_metrics
+    from hazardlens.operators.labels import stratified_folds
+
+    spark = train.sparkSession
+    checkpoint_root(spark)
+    folded = stratified_folds(train, [id_col], label, k=folds, seed=seed).checkpoint(eager=True)
+    results = []
+    for idx, setting in enumerate(grid):
+        scores = []
+        for f in range(folds):
+            fit_rows = folded.filter(F.col("fold") != f)
+            held = folded.filter(F.col("fold") == f)
+            balanced = smote(fit_rows, id_col, features_col, label, k=smote_k, seed=seed)
+            model = fit_boosted_trees(balanced, "features", "label", trees=setting["trees"],
+                                      depth=setting["depth"], rate=setting["rate"], seed=seed,
+                                      subsample=setting["subsample"], feature_subset=setting["feature_subset"])
+            scored = outbreak_probability(model, held.select(F.col(features_col).alias("features"),
+                                                             F.col(label).alias("label")))
+            m = classification_metrics(scored.withColumn("prediction", (F.col("probability") >= threshold)
+                                                         .cast("int"))).first()
+            scores.append(m["f1"])
+        results.append((idx, setting["depth"], setting["trees"], float(setting["rate"]), float(setting["subsample"]),
+                        setting["feature_subset"], float(np.mean(scores)), [float(s) for s in scores]))
+    best = max(results, key=lambda r: (r[6], -r[0]))
+    setting = grid[best[0]]
+    model = fit_boosted_trees(smote(folded, id_col, features_col, label, k=smote_k, seed=seed), "features", "label",
+                              trees=setting["trees"], depth=setting["depth"], rate=setting["rate"], seed=seed,
+                              subsample=setting["subsample"], feature_subset=setting["feature_subset"])
+    table = spark.createDataFrame(results, "setting int, depth int, trees int, rate double, subsample double, "
+                                           "feature_subset string, mean_f1 double, fold_f1 array<double>")
+    return table.withColumn("best", F.col("setting") == best[0]), model

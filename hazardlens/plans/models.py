@@ -250,3 +250,19 @@ def select_by_rfe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive feature elimination (100 trees, rate 0.1) over the lagged features down to ten."""
     lagged = series.add_lag_features(spark, data_dir)
     return ml.select_by_rfe(lagged, TARGET, _lag_features(lagged), keep=10, trees=100, rate=0.1)
+
+
+def grid_search_classifier(spark: SparkSession, data_dir: str, grid: list[dict] | None = None,
+                           folds: int = 5) -> DataFrame:
+    """Cross-validated boosted-tree search (162 settings by default) on oversampled training folds.
+
+    Returns one row per setting with its mean and per-fold F1 and the best
+    setting flagged; the best setting is refitted on all training rows.
+    The full grid is 810 fits of 150-350 trees, which is hours of MLlib work
+    on a small cluster; pass a smaller ``grid`` for a quick search.
+    """
+    stacked, _ = _stacked(spark, data_dir)
+    train = stacked.filter(F.col("split") == "train").select(
+        F.concat_ws("|", "location_key", F.col("date").cast("string")).alias("row_id"), "label", "features")
+    table, _ = ml.grid_search(train, "row_id", "features", "label", grid or ml.boosted_tree_grid(), folds=folds)
+    return table

@@ -83,3 +83,20 @@ def test_smote_parity_segments_and_determinism(spark):
 
     assert key(out.collect()) == key(again.collect())
     assert out.filter(F.col("label") == 0).filter("synthetic").count() == 0
+
+
+def test_grid_search_picks_best_mean_f1(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(120):
+        x = rng.normal(size=3)
+        rows.append((f"r{i}", int(x[0] + 0.3 * rng.normal() > 0.6), [float(v) for v in x]))
+    df = spark.createDataFrame(rows, "row_id string, label int, features array<double>")
+    grid = ml.boosted_tree_grid(depths=(1, 3), trees=(3,), rates=(0.1,), row_samples=(1.0,), column_samples=("all",))
+    assert len(ml.boosted_tree_grid()) == 162
+    table, model = ml.grid_search(df, "row_id", "features", "label", grid, folds=3)
+    got = table.orderBy("setting").collect()
+    assert len(got) == 2 and sum(r.best for r in got) == 1
+    best = max(got, key=lambda r: (r.mean_f1, -r.setting))
+    assert best.best and len(best.fold_f1) == 3
+    assert model.getMaxDepth() == best.depth
