@@ -25,26 +25,30 @@ LOOKBACK = 12
 CLASSIFIER = {"trees": 200, "depth": 5, "rate": 0.1, "seed": 42}
 
 
-def _labelled(spark, data_dir):
-    filled = series.fill_forward_backward(spark, data_dir)
+def _filled(spark, data_dir):
+    """The filled monthly series, read once per job (several model steps read it)."""
+    return series.filled_series(spark, data_dir)
+
+
+def _labelled(filled):
     split = series_ops.chronological_split(filled)
     return labels.outbreak_labels(split, TARGET)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of the outbreak label on the four raw climate measures, every row scored."""
-    rows = _labelled(spark, data_dir).na.drop(subset=CLIMATE + ["label"])
+    rows = _labelled(_filled(spark, data_dir)).na.drop(subset=CLIMATE + ["label"])
     scored = ml.logistic_baseline(rows, CLIMATE, "label")
     return scored.select("location_key", "date", "probability", "prediction")
 
 
 def evaluate_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving-average error on test months and in-sample accuracy and F1 of the logistic baseline."""
-    filled = series.fill_forward_backward(spark, data_dir)
+    filled = _filled(spark, data_dir)
     split = series_ops.chronological_split(filled).select("location_key", "date", "split")
     ma = series_ops.moving_average(filled, TARGET, 12).join(split, ["location_key", "date"])
     ma_mae = ma.filter(F.col("split") == "test").agg(F.avg(F.abs(F.col("actual") - F.col("prediction")))).scalar()
-    rows = _labelled(spark, data_dir).na.drop(subset=CLIMATE + ["label"])
+    rows = _labelled(filled).na.drop(subset=CLIMATE + ["label"])
     scored = ml.logistic_baseline(rows, CLIMATE, "label")
     m = evaluate.classification_metrics(scored)
     return m.select(ma_mae.alias("ma_mae"), F.col("accuracy").alias("logistic_accuracy"),
@@ -55,47 +59,51 @@ def _lag_features(lagged: DataFrame) -> list[str]:
     return [c for c in lagged.columns if c not in ("location_key", "date", TARGET)]
 
 
-def _train_lagged(spark, data_dir):
-    lagged = series.add_lag_features(spark, data_dir)
+def _lagged(filled):
+    return series_ops.add_lags(filled, series.SERIES_COLUMNS)
+
+
+def _train_lagged(filled):
+    lagged = _lagged(filled)
     feats = _lag_features(lagged)
-    lab = _labelled(spark, data_dir).select("location_key", "date", "split", "label")
+    lab = _labelled(filled).select("location_key", "date", "split", "label")
     rows = lagged.join(lab, ["location_key", "date"])
     return rows, feats
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows plus synthetic minority rows up to class parity (k = 3, seed 42)."""
-    rows, feats = _train_lagged(spark, data_dir)
+    rows, feats = _train_lagged(_filled(spark, data_dir))
     train = rows.filter(F.col("split") == "train").select(
         F.concat_ws("|", "location_key", F.col("date").cast("string")).alias("row_id"), "label",
         F.array(*[F.col(c).cast("double") for c in feats]).alias("features"))
     return ml.smote(train, "row_id", "features", "label", k=3, seed=42)
 
 
-def _windows(spark, data_dir):
-    return series_ops.lookback_windows(series.fill_forward_backward(spark, data_dir), CLIMATE, TARGET, LOOKBACK)
+def _windows(filled):
+    return series_ops.lookback_windows(filled, CLIMATE, TARGET, LOOKBACK)
 
 
-def _train_network(spark, data_dir, windows=None):
-    windows = windows if windows is not None else _windows(spark, data_dir)
-    split = series_ops.chronological_split(series.fill_forward_backward(spark, data_dir)).select(
-        "location_key", "date", "split")
+def _train_network(filled, windows=None):
+    windows = windows if windows is not None else _windows(filled)
+    split = series_ops.chronological_split(filled).select("location_key", "date", "split")
     train = windows.join(split, ["location_key", "date"]).filter(F.col("split") == "train").drop("split")
     return ml.train_mlp(train)
 
 
 def sequence_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the (64, 32) network on training windows; next-month malaria prediction for every window."""
-    windows = _windows(spark, data_dir)
-    model = _train_network(spark, data_dir, windows)
+    filled = _filled(spark, data_dir)
+    windows = _windows(filled)
+    model = _train_network(filled, windows)
     return ml.mlp_predict(windows, model).select("location_key", "date", "y", "prediction")
 
 
-def _stacked(spark, data_dir, model=None):
-    windows = _windows(spark, data_dir)
-    model = model or _train_network(spark, data_dir, windows)
+def _stacked(filled, model=None):
+    windows = _windows(filled)
+    model = model or _train_network(filled, windows)
     preds = ml.mlp_predict(windows, model).select("location_key", "date", F.col("prediction").alias("_seq"))
-    rows, feats = _train_lagged(spark, data_dir)
+    rows, feats = _train_lagged(filled)
     stacked = rows.join(preds, ["location_key", "date"]).select(
         "location_key", "date", "split", "label",
         F.array(*[F.col(c).cast("double") for c in feats], F.col("_seq")).alias("features"))
@@ -104,7 +112,7 @@ def _stacked(spark, data_dir, model=None):
 
 def stack_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged features with the network's prediction appended (rows without a window drop out)."""
-    stacked, _ = _stacked(spark, data_dir)
+    stacked, _ = _stacked(_filled(spark, data_dir))
     return stacked
 
 
@@ -117,7 +125,7 @@ def _fit_classifier(stacked: DataFrame):
 
 def outbreak_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (200 trees, depth 5, rate 0.1, seed 42) on oversampled training rows; all rows scored."""
-    stacked, _ = _stacked(spark, data_dir)
+    stacked, _ = _stacked(_filled(spark, data_dir))
     stacked = stacked.checkpoint(eager=True)
     model = _fit_classifier(stacked)
     scored = ml.outbreak_probability(model, stacked)
@@ -133,7 +141,8 @@ def train_outbreak_model(spark: SparkSession, data_dir: str, bundle_path: str |
     row describing the saved bundle.
     """
     bundle_path = bundle_path or run_folder(spark, "outbreak-bundle")
-    stacked, network = _stacked(spark, data_dir)
+    filled = _filled(spark, data_dir)
+    stacked, network = _stacked(filled)
     stacked = stacked.checkpoint(eager=True)
     model = _fit_classifier(stacked)
     scored = ml.outbreak_probability(model, stacked).checkpoint(eager=True)
@@ -142,7 +151,7 @@ def train_outbreak_model(spark: SparkSession, data_dir: str, bundle_path: str |
     threshold = float(threshold[0]) if threshold else 0.5
     model.write().overwrite().save(f"{bundle_path}/classifier")
     meta = {"network": network, "lookback": LOOKBACK, "threshold": threshold, "target": TARGET,
-            "features": _lag_features(series.add_lag_features(spark, data_dir)) + ["sequence_prediction"]}
+            "features": _lag_features(_lagged(filled)) + ["sequence_prediction"]}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite") \
         .text(f"{bundle_path}/meta")
     test = scored.filter(F.col("split") == "test").withColumn(
@@ -177,7 +186,7 @@ def predict_outbreaks(spark: SparkSession, data_dir: str, bundle_path: str | Non
     """Score panel rows with a saved bundle (the shared bundle of ``data_dir`` when none is given)."""
     bundle_path = bundle_path or shared_bundle(spark, data_dir)
     model, meta = load_bundle(spark, bundle_path)
-    stacked, _ = _stacked(spark, data_dir, meta["network"])
+    stacked, _ = _stacked(_filled(spark, data_dir), meta["network"])
     scored = ml.outbreak_probability(model, stacked)
     return scored.select("location_key", "date", "probability",
                          (F.col("probability") >= meta["threshold"]).alias("outbreak"))
@@ -190,9 +199,9 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 12) -> D
     history and then from the seasonally replayed future covariates; the
     prediction is clipped to the training range of the target.
     """
-    filled = series.fill_forward_backward(spark, data_dir)
-    windows = series_ops.lookback_windows(filled, CLIMATE, TARGET, LOOKBACK)
-    model = _train_network(spark, data_dir, windows)
+    filled = _filled(spark, data_dir)
+    windows = _windows(filled)
+    model = _train_network(filled, windows)
     bounds = filled.agg(F.min(TARGET).alias("lo"), F.max(TARGET).alias("hi")).first()
     complete = filled.na.drop(subset=CLIMATE)
     future = series_ops.seasonal_replay(complete, CLIMATE, steps=steps, period=12, step_base=1)
@@ -212,7 +221,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 12) -> D
 
 def _trained_classifier(spark, data_dir):
     model, meta = load_bundle(spark, shared_bundle(spark, data_dir))
-    stacked, _ = _stacked(spark, data_dir, meta["network"])
+    stacked, _ = _stacked(_filled(spark, data_dir), meta["network"])
     return stacked.checkpoint(eager=True), model, meta["features"]
 
 
@@ -248,7 +257,7 @@ def local_explanations(spark: SparkSession, data_dir: str, min_probability: floa
 
 def select_by_rfe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive feature elimination (100 trees, rate 0.1) over the lagged features down to ten."""
-    lagged = series.add_lag_features(spark, data_dir)
+    lagged = _lagged(_filled(spark, data_dir))
     return ml.select_by_rfe(lagged, TARGET, _lag_features(lagged), keep=10, trees=100, rate=0.1)
 
 
@@ -261,7 +270,7 @@ def grid_search_classifier(spark: SparkSession, data_dir: str, grid: list[dict]
     The full grid is 810 fits of 150-350 trees, which is hours of MLlib work
     on a small cluster; pass a smaller ``grid`` for a quick search.
     """
-    stacked, _ = _stacked(spark, data_dir)
+    stacked, _ = _stacked(_filled(spark, data_dir))
     train = stacked.filter(F.col("split") == "train").select(
         F.concat_ws("|", "location_key", F.col("date").cast("string")).alias("row_id"), "label", "features")
     table, _ = ml.grid_search(train, "row_id", "features", "label", grid or ml.boosted_tree_grid(), folds=folds)
