@@ -29,13 +29,26 @@ class StreamFolders:
         return f"{self.root.rstrip('/')}/{name}"
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The table's files in ``data_dir`` as an append-only stream (new files are new data)."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", table_path(data_dir, name).rsplit("/", 1)[-1]))
+    """The table in ``data_dir`` as an append-only stream (new files are new data).
+
+    A table stored as a folder of Parquet files streams file by file
+    (``max_files`` per micro-batch); a single-file table streams as one file.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(data_dir)
 
 
 def _run(writer) -> None:
@@ -108,66 +121,23 @@ def is_too_late(days: int = LATE_AFTER_DAYS) -> F.Column:
     return F.col("received_at") > day_end + F.make_interval(days=F.lit(days))
 
 
-STATION_DAY_SCHEMA = ("station_id long, obs_date date, received_at timestamp, reading_id long, location_key string, "
-                      "temperature double, humidity double, precipitation double, wind_speed double")
-_STATE_SCHEMA = ("received_at timestamp, reading_id long, location_key string, temperature double, humidity double, "
-                 "precipitation double, wind_speed double")
-
-
-def _latest_reading_state(key, batches, state):
-    """Keep the latest on-time reading of one station and day; drop it once its day can no longer change.
-
-    The state expires at the end of the acceptance window (event-time
-    timeout on received_at), so state stays bounded by the station-days
-    that can still receive readings.
-    """
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = None
-    if state.exists:
-        best = pd.DataFrame([state.get], columns=["received_at", "reading_id", "location_key", "temperature",
-                                                  "humidity", "precipitation", "wind_speed"])
-    frames = [b for b in batches if len(b)] + ([best] if best is not None else [])
-    rows = pd.concat([f[["received_at", "reading_id", "location_key", "temperature", "humidity", "precipitation",
-                         "wind_speed"]] for f in frames], ignore_index=True)
-    top = rows.sort_values(["received_at", "reading_id"]).iloc[-1]
-    values = [None if pd.isna(top[c]) else top[c] for c in ["temperature", "humidity", "precipitation", "wind_speed"]]
-    state.update((top["received_at"].to_pydatetime(), int(top["reading_id"]), top["location_key"], *values))
-    station_id, obs_date = key
-    deadline = pd.Timestamp(obs_date) + pd.Timedelta(days=1 + LATE_AFTER_DAYS)
-    state.setTimeoutTimestamp(int(deadline.value // 10**6) + 1)
-    yield pd.DataFrame([{"station_id": station_id, "obs_date": obs_date, "received_at": top["received_at"],
-                         "reading_id": int(top["reading_id"]), "location_key": top["location_key"],
-                         "temperature": values[0], "humidity": values[1], "precipitation": values[2],
-                         "wind_speed": values[3]}])
-
-
-def daily_climate(spark: SparkSession, data_dir: str, folders: StreamFolders) -> None:
+def daily_climate(spark: SparkSession, data_dir: str, folders: StreamFolders, max_files: int | None = None) -> None:
     """Keep the latest on-time reading per station and day; too-late readings go to a late sink.
 
-    The per station-day state lives in ``applyInPandasWithState`` with an
-    event-time timeout at the end of the day's acceptance window, so it
-    never grows with history; each change is emitted and the newest emission
-    per station-day is the current reading.
+    The per station-day maximum over (received_at, reading_id) is a streaming
+    aggregation in update mode, so it does not depend on the order in which
+    files arrive; each micro-batch emits the station-days it changed, and the
+    newest emission per station-day is the current reading.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from hazardlens.session import ship_package
-
-    ship_package(spark)
-    readings = _stream(spark, data_dir, "climate_readings")
+    readings = _stream(spark, data_dir, "climate_readings", max_files)
     late = is_too_late()
     _run(readings.filter(late).writeStream.format("parquet")
          .option("checkpointLocation", folders.path("_checkpoint_late"))
          .option("path", folders.path("late")).outputMode("append"))
-    on_time = (curate.clean_readings(readings.filter(~late))
-               .select("station_id", "obs_date", "received_at", "reading_id", "location_key", *curate.MEASURES)
-               .withWatermark("received_at", "1 hour"))
-    station_days = on_time.groupBy("station_id", "obs_date").applyInPandasWithState(
-        _latest_reading_state, STATION_DAY_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    on_time = curate.clean_readings(readings.filter(~late))
+    station_days = (on_time.groupBy("station_id", "obs_date")
+                    .agg(F.max(F.struct("received_at", "reading_id", "location_key", *curate.MEASURES)).alias("r"))
+                    .select("station_id", "obs_date", "r.*"))
     _run(station_days.writeStream.outputMode("update").foreachBatch(_batch_writer(folders.path("station_days")))
          .option("checkpointLocation", folders.path("_checkpoint_station_days")))
 

@@ -75,3 +75,19 @@ def test_stream_daily_climate_excludes_late_readings(spark, small_dir, scratch_d
     assert _rows(got, cols) == _rows(expected, cols)
     late = spark.read.parquet(folders.path("late"))
     assert late.filter(F.col("received_at") <= F.to_timestamp(F.date_add("obs_date", 8))).count() == 0
+
+
+def test_stream_daily_climate_over_many_micro_batches(spark, odd_dir, scratch_dir):
+    # The odd readings re-laid as a folder of files in arrival order, streamed one file per micro-batch.
+    data_dir = os.path.join(scratch_dir, "arrivals")
+    readings = inputs.raw(spark, odd_dir, "climate_readings")
+    readings.repartitionByRange(6, "received_at").write.parquet(os.path.join(data_dir, "climate_readings.parquet"))
+    folders = jobs.StreamFolders(os.path.join(scratch_dir, "stream"))
+    jobs.daily_climate(spark, data_dir, folders, max_files=1)
+    assert spark.read.parquet(folders.path("station_days")).select("batch_id").distinct().count() >= 2
+    got = jobs.daily_climate_result(spark, folders)
+    expected = curate.daily_climate(readings.filter(~jobs.is_too_late()))
+    cols = ["location_key", "date", "n_stations", "temperature", "wind_speed"]
+    a = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in got.select(*cols).collect())
+    b = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in expected.select(*cols).collect())
+    assert a == b
