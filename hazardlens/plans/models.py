@@ -16,8 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from hazardlens.operators import evaluate, explain, labels, ml
 from hazardlens.operators import series as series_ops
 from hazardlens.plans import series
-from hazardlens.session import checkpoint_root, run_folder
-from hazardlens.sources.tables import _exists, fingerprint, table_path
+from hazardlens.session import checkpoint_root, path_exists, run_folder
+from hazardlens.sources.tables import fingerprint, table_path
 
 CLIMATE = series.MEASURES
 TARGET = "malaria_cases"
@@ -171,7 +171,7 @@ def shared_bundle(spark: SparkSession, data_dir: str) -> str:
     """
     inputs_used = [table_path(data_dir, t) for t in ("climate_readings", "case_reports")]
     path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/bundles/{fingerprint(spark, inputs_used)}"
-    if not _exists(spark, f"{path}/meta"):
+    if not path_exists(spark, f"{path}/meta"):
         train_outbreak_model(spark, data_dir, path).collect()
     return path
 

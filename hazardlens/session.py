@@ -1,15 +1,16 @@
 """Session and shared-folder helpers.
 
 Jobs that cut lineage, keep streaming progress or store tables between runs
-need a folder every executor can reach.  On a cluster that is the folder the
-cluster names in ``spark.checkpoint.dir``; the helpers read it from the
-session and only fall back to a folder under the warehouse directory (also a
-shared location on a cluster) when the setting is absent, as in local tests.
+need a folder every executor can reach.  That is the folder the cluster names
+in ``spark.checkpoint.dir``.  Only a local session, whose executors share the
+driver's disk, gets a folder under its warehouse when the setting is absent.
 """
 
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,28 +38,35 @@ def build_session(master: str | None = None, app_name: str = "hazardlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up if it is unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    """The shared checkpoint folder of the session."""
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return spark.conf.get("spark.checkpoint.dir", None) or folder
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path, as the session's Hadoop configuration resolves them."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, whatever the scheme of the path."""
+    fs, hpath = hadoop_path(spark, path)
+    return fs.exists(hpath)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/hazardlens/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The full address of a new folder under the shared checkpoint root, for one run of one job."""
+    fs, hpath = hadoop_path(spark, f"{checkpoint_root(spark).rstrip('/')}/hazardlens/{name}-{uuid.uuid4().hex[:12]}")
+    fs.mkdirs(hpath)
+    return fs.makeQualified(hpath).toString()
 
 
 _SHIPPED: set[str] = set()
@@ -67,22 +75,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Jobs that run Python on executors (pandas UDFs, grouped and mapped
-    pandas functions) need the package there.  A zip of it is written to the
-    shared checkpoint folder and added with ``addPyFile``, the standard way
-    to ship code with a job.
+    Jobs that run Python on executors need the package there.  A zip of it is
+    written on the driver and handed to ``addPyFile``, which sends it to every
+    executor, also to those that join later.
     """
-    import shutil
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = run_folder(spark, "pyfiles")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        return
-    archive = shutil.make_archive(os.path.join(local, "hazardlens"), "zip", os.path.dirname(package_dir),
-                                  os.path.basename(package_dir))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="hazardlens-"), "hazardlens"), "zip",
+                                  os.path.dirname(package_dir), os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)

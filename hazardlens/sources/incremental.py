@@ -17,8 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlens.session import path_exists
 from hazardlens.sources.curate import MEASURES, clean_readings
-from hazardlens.sources.tables import _exists
 
 STATE_COLUMNS = ["station_id", "obs_date", "reading_id", "location_key", *MEASURES, "source", "received_at"]
 STATE_SCHEMA = ("station_id bigint, obs_date date, reading_id bigint, location_key string, temperature double, "
@@ -40,7 +40,7 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 def _committed(spark: SparkSession, log_path: str) -> set[str]:
-    if not _exists(spark, log_path):
+    if not path_exists(spark, log_path):
         return set()
     return {r["batch"] for r in spark.read.schema("batch string").json(log_path).collect()}
 
@@ -52,7 +52,7 @@ def merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, staging_
     if not months:
         return
     rows = incoming
-    if _exists(spark, state_path):
+    if path_exists(spark, state_path):
         stored = (spark.read.schema(STATE_SCHEMA).parquet(state_path)
                   .filter(F.col("month").isin(months)).select(*STATE_COLUMNS))
         rows = stored.unionByName(incoming)

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.session import checkpoint_root
-from hazardlens.sources.tables import _exists
+from hazardlens.session import checkpoint_root, path_exists
 
 LOG_SCHEMA = ("prediction_id string, location string, created_at timestamp, disease_type string, "
               "risk_level string, confidence double, model_used string, forecast_horizon_days int")
@@ -37,7 +36,7 @@ def append_predictions(spark: SparkSession, rows: DataFrame, log_path: str) -> D
     """
     checkpoint_root(spark)
     rows = rows.checkpoint(eager=True)
-    if _exists(spark, log_path):
+    if path_exists(spark, log_path):
         logged = spark.read.schema(LOG_SCHEMA).parquet(log_path).select("prediction_id")
         new = rows.join(logged, "prediction_id", "left_anti")
     else:

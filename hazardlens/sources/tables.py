@@ -7,11 +7,11 @@ filter pushdown work from the first scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hazardlens.session import path_exists
+
 _D = T.DoubleType()
 _S = T.StringType()
 _L = T.LongType()
@@ -88,19 +88,10 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_dataset(spark: SparkSession, *candidates: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the first candidate path that exists: Parquet, or CSV when it ends in .csv."""
     for path in candidates:
-        if _exists(spark, path):
+        if path_exists(spark, path):
             if path.endswith(".csv"):
                 if schema is None:
                     raise ValueError("a CSV dataset needs a declared schema")
