@@ -127,7 +127,9 @@ def sample_features(docs: DataFrame, ids: DataFrame, extra: str) -> tuple[np.nda
 
     found = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
              .select("text", F.col(extra).cast("int").alias("value")).mapInArrow(rows, "x binary, value int").collect())
-    x = np.frombuffer(b"".join(r.x for r in found), np.float16).reshape(len(found), SIZE).astype(np.float32)
+    x = np.empty((len(found), SIZE), np.float32)
+    for k, row in enumerate(found):
+        x[k] = np.frombuffer(row.x, np.float16)
     return x, np.array([r.value for r in found], np.int64)
 
 
@@ -142,7 +144,8 @@ def descend(x: np.ndarray, gradient, penalty: float, steps: int = 300, rate: flo
     ``gradient`` maps the current scores of all rows to the loss's derivative by each score.
     """
     mean, spread = x.mean(axis=0), x.std(axis=0) + FLOOR
-    x = (x - mean) / spread
+    x = x - mean
+    x /= spread
     w = np.zeros(x.shape[1] + 1, np.float32)
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
