@@ -9,8 +9,8 @@ cost that hardly grows with the size of the sketch.
 
 Documents that agree on a whole band of places are compared on their sets.
 Copies with equal sets are one node.  Each node is first compared with the
-node it shares most bands with; the links found join most groups, and only
-nodes of a band that are still in different groups are compared further.
+node it shares most bands with, which joins most groups.  Only bands whose
+nodes are still in different groups are then compared all with all, in blocks.
 """
 
 from __future__ import annotations
@@ -111,6 +111,60 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int, per_t
     return ends.repartition("b", "run").sortWithinPartitions("b", "run", "side").mapInArrow(compare, "a bigint, b bigint")
 
 
+def joined_sets(values: np.ndarray, starts: np.ndarray, percent: int, columns: int = 4096) -> np.ndarray:
+    """For each set, the first of those it is joined to by links of at least ``percent`` percent similarity.
+
+    Overlaps of all sets are matrix products over the shingles that two or more of them hold.
+    """
+    n, sizes = len(starts) - 1, np.diff(starts)
+    _, code, times = np.unique(values, return_inverse=True, return_counts=True)
+    wanted = times > 1
+    column = np.cumsum(wanted)[code] - 1
+    owner, kept = np.repeat(np.arange(n), sizes), wanted[code]
+    column, owner = column[kept], owner[kept]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    both = np.zeros((n, n), np.float32)
+    for first in range(0, int(wanted.sum()), columns):
+        part = slice(*np.searchsorted(column, [first, first + columns]))
+        holds = np.zeros((n, columns), np.float32)
+        holds[owner[part], column[part] - first] = 1
+        both += holds @ holds.T
+    link = (100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)) & (both > 0)
+    joined = np.full(n, -1)
+    for k in range(n):
+        front = np.array([k]) if joined[k] < 0 else np.array([], int)
+        while len(front):
+            joined[front] = k
+            front = np.flatnonzero(link[front].any(axis=0) & (joined < 0))
+    return joined
+
+
+def _compare_bands(placed: DataFrame, texts: DataFrame, width: int, percent: int, block: int = 500) -> DataFrame:
+    """Links (a, b) that join different components among the nodes of each band of ``placed`` (band, id, component).
+
+    Bands with the same nodes are compared once.  A large band is dealt into
+    blocks and every pair of blocks is a task of its own; no pairs are listed.
+    """
+    spread = placed.groupBy("band").agg(F.count("id").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("nodes"),
+                                        F.min("component").alias("low"), F.max("component").alias("high"))
+    once = spread.filter("low < high").groupBy("n", "nodes").agg(F.min("band").alias("band")).select(
+        "band", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    dealt = (placed.select("band", "id").join(once, "band").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids = np.asarray(group.column("id").combine_chunks())
+        joined = joined_sets(*shingle_sets(group.column("text").combine_chunks(), width), percent)
+        linked = joined != np.arange(len(ids))
+        return pa.table({"a": ids[linked], "b": ids[joined[linked]]})
+
+    return (dealt.join(texts.toDF("id", "text"), "id").groupBy("band", "low", "high")
+            .applyInArrow(compare, "a bigint, b bigint"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rows: int = 7, miss: float = 1e-6) -> DataFrame:
     """Group documents (doc_id, text) linked by a similarity of ``percent`` or more.
 
@@ -132,31 +186,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rows: in
 
     best = (members.filter("id <> first").groupBy("id", "first").count()
             .groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("b")))
-    tried = stored(best.select(F.col("id").alias("a"), "b"), "tried")
-    links = stored(_confirm(tried, texts, width, percent), "confirmed")
-    most = 64
-    while True:
-        groups = stored(components(links), "groups")
-        placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-            "band", "id", F.coalesce("component", "id").alias("component"))
-        open_ = placed.groupBy("band").agg(F.count("id").alias("n"), F.min("component").alias("low"),
-                                           F.max("component").alias("high")).filter("low < high").select("band", "n")
-        live = stored(placed.join(open_, "band"), "open-bands")
-        largest = live.agg(F.max("n")).first()[0]
-        if largest is None:
-            break
-        # Every member of a small band meets all others; of a larger band, random members do, more in each round.
-        centre = live.filter(F.pmod(F.xxhash64("id", F.lit(most)), "n") < most).select(
-            "band", F.col("id").alias("b"), F.col("component").alias("other"))
-        fresh = (live.join(centre, "band").filter("component <> other")
-                 .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-                 .join(tried, ["a", "b"], "left_anti"))
-        fresh = stored(fresh, "tried")
-        links = links.unionByName(stored(_confirm(fresh, texts, width, percent), "confirmed"))
-        if largest <= most:
-            groups = stored(components(links), "groups")
-            break
-        tried, most = tried.unionByName(fresh), most * 64
+    links = stored(_confirm(best.select(F.col("id").alias("a"), "b"), texts, width, percent), "confirmed")
+    groups = stored(components(links), "groups")
+    placed = members.select("band", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    links = links.unionByName(stored(_compare_bands(placed, texts, width, percent), "confirmed"))
+    groups = stored(components(links), "groups")
     return (marks.select("doc_id", *own).join(copies.select(*own, "id"), own, "left")
             .join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
