@@ -1,7 +1,7 @@
 """Action plans: what a county should do now, this week and always, from hazard levels.
 
 The action catalog and the plan's fixed lines are small reference data
-(hazard x language x level), broadcast to the scored rows.  Per county at
+(hazard x language x level), joined to the scored rows.  Per county at
 most five hazard rows are gathered, so the per-county lists are bounded.
 """
 
@@ -26,13 +26,13 @@ DISPLAY_NAMES = {
 ESCALATION_LINES = {
     "en": {"critical": "Report {name} cases every day and escalate new ones at once",
            "high": "Review {name} cases every week with the county health office",
-           "medium": "Keep routine surveillance for {name} in place"},
+           "medium": "Compare this week's {name} signs with last week's"},
     "sw": {"critical": "Ripoti visa vya {name} kila siku na upeleke vipya mara moja",
            "high": "Kagua visa vya {name} kila wiki pamoja na ofisi ya afya ya kaunti",
-           "medium": "Endeleza ufuatiliaji wa kawaida wa {name}"},
+           "medium": "Linganisha dalili za {name} za wiki hii na za wiki iliyopita"},
 }
 
-NO_RISK_LINE = {"en": "No immediate risks detected", "sw": "Hakuna hatari ya haraka iliyogunduliwa"}
+NO_RISK_LINE = {"en": "All hazards are at low level", "sw": "Majanga yote yako katika kiwango cha chini"}
 
 IMMEDIATE_CAP = 6
 WEEKLY_CAP = 5
@@ -83,8 +83,8 @@ def hazard_sections(levels: DataFrame, catalog: DataFrame, language: str = "en")
     A level with no catalog lines uses the hazard's low lines.
     """
     lists = catalog_lists(catalog.filter(F.col("language") == language))
-    by_level = F.broadcast(lists.select("hazard", F.col("level").alias("risk_level"), F.col("lines").alias("_own")))
-    low = F.broadcast(lists.filter(F.col("level") == "low").select("hazard", F.col("lines").alias("_low")))
+    by_level = lists.select("hazard", F.col("level").alias("risk_level"), F.col("lines").alias("_own"))
+    low = lists.filter(F.col("level") == "low").select("hazard", F.col("lines").alias("_low"))
     rows = (levels.join(by_level, ["hazard", "risk_level"], "left").join(low, "hazard", "left"))
     category = F.element_at(_map_literal(CATEGORY), F.col("hazard"))
     return rows.select(
@@ -105,11 +105,9 @@ def action_plans(levels: DataFrame, catalog: DataFrame, languages: DataFrame) ->
     and five lines; a county with no elevated hazard gets the routine lines.
     """
     lists = catalog_lists(catalog)
-    per_level = F.broadcast(lists.select("hazard", "language", F.col("level").alias("risk_level"),
-                                         F.col("lines").alias("_lines")))
-    general = F.broadcast(lists.filter(F.col("hazard") == "general")
-                          .groupBy("language")
-                          .agg(F.map_from_entries(F.collect_list(F.struct("level", "lines"))).alias("_general")))
+    per_level = lists.select("hazard", "language", F.col("level").alias("risk_level"), F.col("lines").alias("_lines"))
+    general = (lists.filter(F.col("hazard") == "general").groupBy("language")
+               .agg(F.map_from_entries(F.collect_list(F.struct("level", "lines"))).alias("_general")))
     esc_pairs = {f"{lang}|{lvl}": text for lang, d in ESCALATION_LINES.items() for lvl, text in d.items()}
     name = display_name(F.col("hazard"), F.col("language"))
     template = F.element_at(_map_literal(esc_pairs), F.concat(F.col("language"), F.lit("|"), F.col("risk_level")))

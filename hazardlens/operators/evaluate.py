@@ -81,8 +81,8 @@ def roc_auc(df: DataFrame, label: str = "label", prob: str = "probability") -> D
     cum = with_running_sums(counts, [F.col("threshold").desc()], ["neg"])
     totals = counts.agg(F.struct(F.sum("pos").alias("p"), F.sum("neg").alias("n"))).scalar()
     below = totals["n"] - F.col("cum_neg")
-    return cum.agg(F.sum(F.col("pos") * below + 0.5 * F.col("pos") * F.col("neg")).alias("_w")).select(
-        F.when((totals["p"] > 0) & (totals["n"] > 0), F.col("_w") / (totals["p"] * totals["n"])).alias("auc"))
+    return cum.agg(F.sum(F.col("pos").cast("double") * below + 0.5 * F.col("pos") * F.col("neg")).alias("_w")).select(
+        F.when((totals["p"] > 0) & (totals["n"] > 0), F.col("_w") / (totals["p"].cast("double") * totals["n"])).alias("auc"))
 
 
 def sweep_thresholds(n: int = 20, lo: float = 0.1, span: float = 0.8) -> list[float]:

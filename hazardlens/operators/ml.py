@@ -333,6 +333,33 @@ def mlp_predict(df: DataFrame, model: dict, x_col: str = "x", out: str = "predic
     return df.withColumn(out, predict(F.col(x_col)))
 
 
+def mlp_roll(df: DataFrame, model: dict, low: float, high: float) -> DataFrame:
+    """Add ``values``, the network's predictions for as many steps as ``future`` has rows.
+
+    ``x`` is the last known window and each row of ``future`` holds the known
+    features of one coming step.  A window row ends with the target, so each
+    prediction, clipped to ``low`` and ``high``, is part of the next window.
+    """
+    ship_package(df.sparkSession)
+    payload = json.dumps({k: model[k] for k in ("sizes", "weights", "x_mean", "x_std", "y_mean", "y_std")})
+
+    @F.pandas_udf("array<double>")
+    def roll(x: pd.Series, future: pd.Series) -> pd.Series:
+        mdl, out = json.loads(payload), []
+        arrays = MLPParams(mdl["sizes"], np.asarray(mdl["weights"])).unpack()
+        for window, steps in zip(x, future):
+            window, values = np.asarray(window, float), []
+            for known in steps:
+                scaled = (window - np.asarray(mdl["x_mean"])) / np.asarray(mdl["x_std"])
+                value = float(mlp_forward(arrays, scaled[None, :])[-1][0, 0] * mdl["y_std"] + mdl["y_mean"])
+                values.append(min(max(value, low), high))
+                window = np.concatenate([window[len(known) + 1:], known, values[-1:]])
+            out.append(values)
+        return pd.Series(out)
+
+    return df.withColumn("values", roll(F.col("x"), F.col("future")))
+
+
 # --------------------------------------------------------------------------- boosted trees
 
 def fit_boosted_trees(train: DataFrame, features_col: str = "features", label: str = "label",

@@ -234,9 +234,9 @@ def hazard_context(metrics: DataFrame) -> DataFrame:
 
 def risk_matrix(metrics: DataFrame, profiles: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
     """Score every county of ``metrics`` for every hazard from observed signals."""
-    with_profile = metrics.join(F.broadcast(profiles.select(
+    with_profile = metrics.join(profiles.select(
         "location_key", "climate_region", "county_label", "lat", "lng",
-        *[f"bias_{x}" for x in HAZARDS])), "location_key", "inner")
+        *[f"bias_{x}" for x in HAZARDS]), "location_key", "inner")
     rows = (hazard_context(with_profile)
             .withColumns({
                 "bias": clamp01("bias"),
@@ -267,7 +267,7 @@ def score_requests(normalized: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     ctx = F.col("context")
     rows = (normalized.filter(F.col("location_key").isNotNull() & F.col("hazard").isNotNull())
-            .join(F.broadcast(profiles), "location_key", "inner"))
+            .join(profiles, "location_key", "inner"))
     measures = {m: F.coalesce(ctx[m], F.col(f"default_{m}"))
                 for m in ["temperature", "humidity", "precipitation", "wind_speed"]}
     rows = rows.withColumns({f"_{m}": v for m, v in measures.items()})
@@ -321,7 +321,7 @@ def ranked_scores(scores: DataFrame, profiles: DataFrame, k: int, exclude_low: b
     at most ``k`` rows per partition.
     """
     rows = scores.filter(F.col("risk_level") != "low") if exclude_low else scores
-    rows = rows.join(F.broadcast(profiles.select("location_key", "ordinal")), "location_key", "left")
+    rows = rows.join(profiles.select("location_key", "ordinal"), "location_key", "left")
     order = [F.col("score").desc(), F.col("ordinal").asc_nulls_last(), _dashboard_rank(F.col("hazard")),
              F.col("location_key")]
     top = rows.orderBy(*order).limit(k)

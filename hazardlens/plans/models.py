@@ -6,6 +6,7 @@ the split from ``chronological_split``; models fit on training months only.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,7 +38,7 @@ def _labelled(filled):
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of the outbreak label on the four raw climate measures, every row scored."""
-    rows = _labelled(_filled(spark, data_dir)).na.drop(subset=CLIMATE + ["label"])
+    rows = _labelled(_filled(spark, data_dir)).na.drop(subset=CLIMATE + [TARGET, "label"])
     scored = ml.logistic_baseline(rows, CLIMATE, "label")
     return scored.select("location_key", "date", "probability", "prediction")
 
@@ -48,7 +49,7 @@ def evaluate_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     split = series_ops.chronological_split(filled).select("location_key", "date", "split")
     ma = series_ops.moving_average(filled, TARGET, 12).join(split, ["location_key", "date"])
     ma_mae = ma.filter(F.col("split") == "test").agg(F.avg(F.abs(F.col("actual") - F.col("prediction")))).scalar()
-    rows = _labelled(filled).na.drop(subset=CLIMATE + ["label"])
+    rows = _labelled(filled).na.drop(subset=CLIMATE + [TARGET, "label"])
     scored = ml.logistic_baseline(rows, CLIMATE, "label")
     m = evaluate.classification_metrics(scored)
     return m.select(ma_mae.alias("ma_mae"), F.col("accuracy").alias("logistic_accuracy"),
@@ -81,7 +82,8 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _windows(filled):
-    return series_ops.lookback_windows(filled, CLIMATE, TARGET, LOOKBACK)
+    """Windows of climate and past cases, the cases last in each month."""
+    return series_ops.lookback_windows(filled, CLIMATE + [TARGET], TARGET, LOOKBACK)
 
 
 def _train_network(filled, windows=None):
@@ -166,11 +168,13 @@ def shared_bundle(spark: SparkSession, data_dir: str) -> str:
     """The saved bundle for the current contents of ``data_dir``, trained once and then reused.
 
     Bundles live under the shared checkpoint folder, keyed by a fingerprint of
-    the input tables, so scoring and explanation jobs load the model that the
+    the input tables and the settings, so scoring and explanation jobs load the model that the
     training job saved instead of retraining; new input data gets a new bundle.
     """
     inputs_used = [table_path(data_dir, t) for t in ("climate_readings", "case_reports")]
-    path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/bundles/{fingerprint(spark, inputs_used)}"
+    features = [*CLIMATE, TARGET, *series.SERIES_COLUMNS]
+    settings = hashlib.sha256(json.dumps([CLASSIFIER, LOOKBACK, features]).encode()).hexdigest()[:12]
+    path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/bundles/{fingerprint(spark, inputs_used)}-{settings}"
     if not path_exists(spark, f"{path}/meta"):
         train_outbreak_model(spark, data_dir, path).collect()
     return path
@@ -192,31 +196,30 @@ def predict_outbreaks(spark: SparkSession, data_dir: str, bundle_path: str | Non
                          (F.col("probability") >= meta["threshold"]).alias("outbreak"))
 
 
-def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
-    """Multi-step malaria forecast per county from the trained network.
+def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 12, bundle_path: str | None = None) -> DataFrame:
+    """Multi-step malaria forecast per county from the saved network.
 
-    Each step's window is the previous 12 months of climate, taken from
-    history and then from the seasonally replayed future covariates; the
-    prediction is clipped to the training range of the target.
+    The first window holds the last 12 months of climate and cases.  Each
+    prediction, clipped to the observed range, enters the next window together
+    with the climate of the same month a year before.
     """
-    filled = _filled(spark, data_dir)
-    windows = _windows(filled)
-    model = _train_network(filled, windows)
+    _, meta = load_bundle(spark, bundle_path or shared_bundle(spark, data_dir))
+    filled = _filled(spark, data_dir).na.drop(subset=CLIMATE + [TARGET])
     bounds = filled.agg(F.min(TARGET).alias("lo"), F.max(TARGET).alias("hi")).first()
-    complete = filled.na.drop(subset=CLIMATE)
-    future = series_ops.seasonal_replay(complete, CLIMATE, steps=steps, period=12, step_base=1)
-    history = complete.select("location_key", "date", *CLIMATE, F.lit(None).cast("int").alias("step"))
-    joined = history.unionByName(future.select("location_key", "date", *CLIMATE, "step"))
-    w = Window.partitionBy("location_key").orderBy("date").rowsBetween(-LOOKBACK, -1)
-    rows = F.array(*[F.col(c).cast("double") for c in CLIMATE])
-    win = (joined.withColumn("_hist", F.collect_list(F.struct(F.col("date").alias("t"), rows.alias("v"))).over(w))
-           .filter(F.col("step").isNotNull() & (F.size("_hist") == LOOKBACK))
-           .withColumn("x", F.flatten(F.transform(F.array_sort("_hist"), lambda e: e["v"]))))
-    pred = ml.mlp_predict(win, model)
-    lo, hi = float(bounds["lo"] or 0.0), float(bounds["hi"] or 0.0)
-    return pred.select("location_key", F.col("step").cast("int").alias("step"), "date",
-                       F.greatest(F.lit(lo), F.least(F.lit(hi), F.col("prediction"))).alias("value"))
 
+    def in_order(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+        values = F.array(*[F.col(c).cast("double") for c in columns])
+        return rows.groupBy("location_key").agg(F.array_sort(F.collect_list(F.struct("date", values.alias("v")))).alias(name))
+
+    newest = F.row_number().over(Window.partitionBy("location_key").orderBy(F.col("date").desc()))
+    last = in_order(filled.withColumn("_n", newest).filter(F.col("_n") <= LOOKBACK), CLIMATE + [TARGET], "past")
+    coming = in_order(series_ops.seasonal_replay(filled, CLIMATE, steps=steps, period=12, step_base=1), CLIMATE, "coming")
+    rows = last.filter(F.size("past") == LOOKBACK).join(coming, "location_key").select(
+        "location_key", F.flatten(F.transform("past", lambda e: e["v"])).alias("x"),
+        F.transform("coming", lambda e: e["v"]).alias("future"), F.transform("coming", lambda e: e["date"]).alias("dates"))
+    rolled = ml.mlp_roll(rows, meta["network"], float(bounds["lo"] or 0.0), float(bounds["hi"] or 0.0))
+    return (rolled.select("location_key", F.posexplode(F.arrays_zip("dates", "values")).alias("step", "e"))
+            .select("location_key", (F.col("step") + 1).alias("step"), F.col("e.dates").alias("date"), F.col("e.values").alias("value")))
 
 
 def _trained_classifier(spark, data_dir):

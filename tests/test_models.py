@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazardlens.operators import ml
+from hazardlens.plans import models
 
 
 def test_logistic_matches_newton_solution(spark):
@@ -100,3 +101,24 @@ def test_grid_search_picks_best_mean_f1(spark):
     best = max(got, key=lambda r: (r.mean_f1, -r.setting))
     assert best.best and len(best.fold_f1) == 3
     assert model.getMaxDepth() == best.depth
+
+
+def test_rolled_forecast_feeds_predictions_back(spark):
+    params = ml.MLPParams([4, 3, 1], seed=3)
+    model = {"sizes": params.sizes, "weights": np.asarray(params.flat).tolist(), "x_mean": [0.0] * 4, "x_std": [1.0] * 4,
+             "y_mean": 0.0, "y_std": 10.0}
+    df = spark.createDataFrame([([1.0, 2.0, 3.0, 4.0], [[1.0], [1.0]])], "x array<double>, future array<array<double>>")
+    free = ml.mlp_roll(df, model, -1e9, 1e9).first()["values"]
+    clipped = ml.mlp_roll(df, model, free[0] + 1, free[0] + 2).first()["values"]
+    by_hand = ml.mlp_predict(spark.createDataFrame([([3.0, 4.0, 1.0, free[0]],)], "x array<double>"), model).first()
+    assert abs(free[1] - by_hand["prediction"]) < 1e-9
+    assert clipped[0] == free[0] + 1
+
+
+def test_baseline_drops_months_without_cases(spark, odd_dir, monkeypatch):
+    rows = [("a", f"2020-{m:02d}-28", float(m), 1.0, 1.0, 1.0, float(m)) for m in range(1, 11)]
+    rows += [("b", f"2020-{m:02d}-28", float(m), 1.0, 1.0, 1.0, None) for m in range(1, 11)]
+    filled = spark.createDataFrame(rows, "location_key string, date string, " + ", ".join(
+        f"{c} double" for c in [*models.CLIMATE, models.TARGET])).withColumn("date", F.to_date("date"))
+    monkeypatch.setattr(models, "_filled", lambda spark, data_dir: filled)
+    assert {r["location_key"] for r in models.logistic_baseline(spark, odd_dir).collect()} == {"a"}
