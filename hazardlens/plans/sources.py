@@ -48,7 +48,9 @@ def incremental_climate_merge(spark: SparkSession, data_dir: str, unit: str = "y
     """Upsert the readings into a stored station-day table batch by batch and return the table.
 
     Batches follow the arrival time; ``unit`` sets their size (day, month or
-    year).  The final table is the same for any unit.
+    year).  This job replays the whole history into a new table, so it takes a
+    year at a time; a feed merged as it arrives goes by day.  The final table
+    is the same for any unit.
     """
     folder = run_folder(spark, "station-days")
     incremental.incremental_merge(spark, inputs.raw(spark, data_dir, "climate_readings"),

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hazardlens.operators import reports
@@ -29,6 +30,43 @@ def test_incremental_merge_any_batching_and_restart(spark, small_dir, scratch_di
         assert got == expected
 
 
+def test_incremental_merge_survives_a_stop_during_the_swap(spark, scratch_dir, monkeypatch):
+    rows = [(i, i % 3, "a", f"2024-01-{1 + i % 20:02d}", float(i), 50.0, 0.0, 1.0, "s", f"2024-02-{1 + i // 20:02d} 10:00:00")
+            for i in range(60)]
+    readings = spark.createDataFrame(rows, "reading_id long, station_id long, location_key string, d string, temperature double, "
+                                     "humidity double, precipitation double, wind_speed double, source string, r string")
+    readings = readings.withColumn("obs_date", F.to_date("d")).withColumn("received_at", F.to_timestamp("r")).drop("d", "r")
+    state, log, staging = (f"file:{scratch_dir}/{x}" for x in ("state", "log", "staging"))
+    assert incremental.incremental_merge(spark, readings, state, log, staging, stop_after=1) == 1
+    swap = incremental._swap
+
+    def cut_off(spark, staged, state_path):
+        half = os.path.join(scratch_dir, "half")
+        spark.read.parquet(staged).limit(3).write.parquet(half)
+        swap(spark, half, state_path)
+        raise InterruptedError
+
+    monkeypatch.setattr(incremental, "_swap", cut_off)
+    with pytest.raises(InterruptedError):
+        incremental.incremental_merge(spark, readings, state, log, staging)
+    monkeypatch.setattr(incremental, "_swap", swap)
+    assert incremental.incremental_merge(spark, readings, state, log, staging) == 1
+    columns = ["station_id", "obs_date", "reading_id"]
+    expected = _rows(curate.latest_station_readings(readings), columns)
+    assert _rows(incremental.read_state(spark, state), columns) == expected
+    # Readings that arrive later on a day already merged are not lost.
+    late = readings.filter("reading_id = 59").withColumn("reading_id", F.lit(99).cast("long"))
+    assert incremental.incremental_merge(spark, readings.unionByName(late), state, log, staging) == 1
+    assert 99 in {r["reading_id"] for r in incremental.read_state(spark, state).collect()}
+
+
+def test_incremental_merge_reads_only_the_batch(spark, small_dir, capsys):
+    readings = inputs.raw(spark, small_dir, "climate_readings")
+    incremental.received_between(readings, "2020-01-01", "2020-01-02").explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert pushed and all("GreaterThanOrEqual(received_at" in line and "LessThan(received_at" in line for line in pushed)
+
+
 def test_prediction_log_skips_logged_ids(spark, scratch_dir):
     scores = spark.createDataFrame([("a", "malaria", "low", 60.0, 30), ("b", "floods", "high", 80.0, 30)],
                                    "location_key string, hazard string, risk_level string, confidence double, "
