@@ -7,19 +7,16 @@
   plus the base value add up to the margin (MLlib's probability is
   ``1 / (1 + exp(-2 margin))``).
 * ``local_explanations``: LIME-style surrogates (Ribeiro et al., 2016) for
-  many rows at once.  Perturbations are drawn from the quartile bins of the
-  background rows by seeded hashes, scored by the model with Spark, weighted
-  by an exponential kernel and fitted with a weighted ridge regression per
-  explained row in ``applyInPandas`` (one small group per explained row).
+  many rows at once.  Each explained row draws its perturbations from the
+  statistics of the background's quartile bins, scores them with the broadcast
+  trees and fits a weighted ridge regression, all within the row's own task:
+  nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -196,70 +193,79 @@ def global_importance(shap: DataFrame, feature_names: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------------------- local surrogates
 
-def _bins(background: DataFrame, features_col: str, n_features: int) -> list[list[float]]:
-    qs = background.select(F.posexplode(features_col).alias("i", "v")).groupBy("i").agg(
-        F.percentile_approx("v", [0.25, 0.5, 0.75], 10000).alias("q")).collect()
-    cuts = {r["i"]: r["q"] for r in qs}
-    return [cuts.get(i, [0.0, 0.0, 0.0]) for i in range(n_features)]
+def margins(trees: list[dict], x: np.ndarray) -> np.ndarray:
+    """The model's margin for every row of ``x``."""
+    total = np.zeros(len(x))
+    for t in trees:
+        at = np.zeros(len(x), dtype=int)
+        inner = np.flatnonzero(t["left"][at] >= 0)
+        while len(inner):
+            node = at[inner]
+            at[inner] = np.where(x[inner, t["feature"][node]] <= t["threshold"][node], t["left"][node], t["right"][node])
+            inner = inner[t["left"][at[inner]] >= 0]
+        total += t["weight"] * t["value"][at]
+    return total
+
+
+def quartile_bins(background: DataFrame, features_col: str, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quartile cuts (feature, 3) and the mean, deviation, min and max of each bin (feature, 4 bins, 4).
+
+    A bin without background rows, as ties can leave, holds NaN.
+    """
+    values = background.select(F.posexplode(F.col(features_col).cast("array<double>")).alias("i", "v"))
+    cuts = np.zeros((n_features, 3))
+    for r in values.groupBy("i").agg(F.percentile_approx("v", [0.25, 0.5, 0.75], 10000).alias("q")).collect():
+        cuts[r["i"]] = r["q"]
+    cut = F.element_at(F.array(*[F.array(*map(F.lit, c)) for c in cuts.tolist()]), F.col("i") + 1)
+    which = sum((F.col("v") > cut[k]).cast("int") for k in range(3))
+    stats = np.full((n_features, 4, 4), np.nan)
+    for r in values.groupBy("i", which.alias("b")).agg(F.avg("v"), F.stddev_pop("v"), F.min("v"), F.max("v")).collect():
+        stats[r["i"], r["b"]] = r[2:]
+    return cuts, stats
+
+
+def surrogate_weights(x: np.ndarray, trees: list[dict], cuts: np.ndarray, stats: np.ndarray, samples: int,
+                      rng: np.random.Generator, ridge: float = 1.0) -> np.ndarray:
+    """Weight of "in the same quartile bin as ``x``" per feature in a local linear model of the probability."""
+    n = len(x)
+    own = (x[:, None] > cuts).sum(axis=1)
+    filled = ~np.isnan(stats[:, :, 0])
+    features = np.arange(n)
+    # The k-th bin that holds background rows, k drawn evenly; a feature without any keeps its value.
+    order = np.argsort(~filled, axis=1, kind="stable")
+    drawn = order[features, (rng.random((samples, n)) * np.maximum(filled.sum(axis=1), 1)).astype(int)]
+    mean, deviation, low, high = np.moveaxis(stats[features, drawn], -1, 0)
+    values = np.clip(mean + deviation * rng.standard_normal((samples, n)), low, high)
+    values = np.where(np.isnan(values), x, values)
+    same = ((drawn == own) | ~filled.any(axis=1)).astype(float)
+    values[0], same[0] = x, 1.0
+    y = 1 / (1 + np.exp(-2 * margins(trees, values)))
+    w = np.exp(-(1 - same).sum(axis=1) / (0.75 ** 2 * n))
+    z = (same - np.average(same, axis=0, weights=w)) * np.sqrt(w)[:, None]
+    return np.linalg.solve(z.T @ z + ridge * np.eye(n), z.T @ ((y - np.average(y, weights=w)) * np.sqrt(w)))
 
 
 def local_explanations(rows: DataFrame, background: DataFrame, model, features_col: str, row_id: str,
-                       feature_names: list[str], samples: int = 500, top: int = 10, seed: int = 42,
-                       ridge: float = 1.0) -> DataFrame:
+                       feature_names: list[str], samples: int = 5000, top: int = 10, seed: int = 42) -> DataFrame:
     """Top ``top`` surrogate weights per explained row: (row_id, rank, feature, weight).
 
-    Each explained row gets ``samples`` perturbations (the first is the row
-    itself).  A perturbed feature takes a background value from a quartile
-    bin chosen by a seeded hash; the surrogate's inputs are indicators of
-    "same bin as the explained row", weighted by ``exp(-d^2 / width^2)``
-    with ``width = 0.75 sqrt(n_features)``.
+    Each row gets ``samples`` perturbations, the first being the row itself,
+    from a generator seeded by ``seed`` and the row's id, so reruns agree.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    n = len(feature_names)
-    cuts = _bins(background, features_col, n)
-    cut_arr = F.array(*[F.array(*[F.lit(float(c)) for c in cq]) for cq in cuts])
-
-    def bin_of(v, cq):
-        return F.when(v <= cq[0], 0).when(v <= cq[1], 1).when(v <= cq[2], 2).otherwise(3)
-
-    pool = (background.select(F.posexplode(features_col).alias("i", "v"))
-            .withColumn("b", bin_of(F.col("v"), F.element_at(cut_arr, F.col("i") + 1)))
-            .withColumn("_slot", F.row_number().over(Window.partitionBy("i", "b").orderBy(
-                F.xxhash64(F.lit(seed), F.col("v")), "v")) - 1))
-    sizes = pool.groupBy("i", "b").agg(F.count(F.lit(1)).alias("_size"))
-    explained = rows.select(F.col(row_id).alias("_rid"), F.col(features_col).alias("_x"))
-    draws = (explained.select("_rid", "_x", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("_s"))
-             .select("_rid", "_x", "_s", F.posexplode("_x").alias("i", "xv")))
-    draws = draws.withColumn("b", (F.pmod(F.xxhash64(F.lit(seed), "_rid", "_s", "i"), F.lit(4))).cast("int")) \
-        .join(F.broadcast(sizes), ["i", "b"], "left") \
-        .withColumn("_slot", F.pmod(F.xxhash64(F.lit(seed + 1), "_rid", "_s", "i"), F.coalesce("_size", F.lit(1))))
-    draws = draws.join(pool.select("i", "b", "_slot", "v"), ["i", "b", "_slot"], "left")
-    xbin = bin_of(F.col("xv"), F.element_at(cut_arr, F.col("i") + 1))
-    value = F.when(F.col("_s") == 0, F.col("xv")).otherwise(F.coalesce("v", F.col("xv")))
-    same = F.when(F.col("_s") == 0, 1.0).otherwise(F.when(F.col("b") == xbin, 1.0).otherwise(0.0))
-    samples_df = (draws.groupBy("_rid", "_s")
-                  .agg(F.array_sort(F.collect_list(F.struct("i", value.alias("val"), same.alias("z")))).alias("_f"))
-                  .select("_rid", "_s", F.transform("_f", lambda e: e["val"]).alias("_vals"),
-                          F.transform("_f", lambda e: e["z"]).alias("_z")))
-    scored = (model.transform(samples_df.withColumn("features", array_to_vector("_vals")))
-              .select("_rid", "_s", "_z", vector_to_array("probability")[1].alias("_p")))
-    width = 0.75 * math.sqrt(n)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        z = np.vstack(pdf["_z"].to_numpy())
-        y = pdf["_p"].to_numpy(dtype=float)
-        d = np.sqrt(((z - 1.0) ** 2).sum(axis=1))
-        w = np.exp(-(d ** 2) / (width ** 2))
-        xm = np.average(z, axis=0, weights=w)
-        ym = np.average(y, weights=w)
-        zc = (z - xm) * np.sqrt(w)[:, None]
-        yc = (y - ym) * np.sqrt(w)
-        coef = np.linalg.solve(zc.T @ zc + ridge * np.eye(z.shape[1]), zc.T @ yc)
-        order = np.lexsort((np.arange(len(coef)), -np.abs(coef)))[:top]
-        return pd.DataFrame({"_rid": pdf["_rid"].iloc[0], "rank": np.arange(1, len(order) + 1, dtype="int32"),
-                             "feature": [feature_names[i] for i in order], "weight": coef[order]})
-
-    rid_type = dict(rows.dtypes)[row_id]
-    out = scored.groupBy("_rid").applyInPandas(fit, f"_rid {rid_type}, rank int, feature string, weight double")
-    return out.withColumnRenamed("_rid", row_id)
+    cuts, stats = quartile_bins(background, features_col, len(feature_names))
+    trees = spark.sparkContext.broadcast(tree_tables(model))
+
+    def run(batches):
+        for pdf in batches:
+            for rid, row_seed, x in zip(pdf[row_id], pdf["_seed"], pdf[features_col]):
+                weights = surrogate_weights(np.asarray(x, float), trees.value, cuts, stats, samples,
+                                            np.random.default_rng(row_seed))
+                best = np.argsort(-np.abs(weights), kind="stable")[:top]
+                yield pd.DataFrame({row_id: rid, "rank": np.arange(1, len(best) + 1, dtype="int32"),
+                                    "feature": [feature_names[i] for i in best], "weight": weights[best]})
+
+    explained = rows.select(row_id, F.abs(F.xxhash64(F.lit(seed), row_id) % (1 << 62)).alias("_seed"),
+                            F.col(features_col).cast("array<double>").alias(features_col))
+    return explained.mapInPandas(run, f"{row_id} {dict(rows.dtypes)[row_id]}, rank int, feature string, weight double")

@@ -16,13 +16,14 @@ from pyspark.ml.functions import vector_to_array
 
 from hazardlens.operators import evaluate, explain, labels, ml
 from hazardlens.operators import series as series_ops
-from hazardlens.plans import series
+from hazardlens.plans import ingest, inputs, series
 from hazardlens.session import checkpoint_root, path_exists, run_folder
 from hazardlens.sources.tables import fingerprint, table_path
 
 CLIMATE = series.MEASURES
 TARGET = "malaria_cases"
 LOOKBACK = 12
+DISASTERS = ["flood_event", "drought_event", "disaster_severity"]
 CLASSIFIER = {"trees": 200, "depth": 5, "rate": 0.1, "seed": 42}
 
 
@@ -101,11 +102,19 @@ def sequence_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.mlp_predict(windows, model).select("location_key", "date", "y", "prediction")
 
 
-def _stacked(filled, model=None):
+def _disasters(spark, data_dir):
+    return ingest.monthly_disasters(inputs.disaster_events(spark, data_dir))
+
+
+def _stacked(filled, model=None, disasters=None):
+    """Lagged features, the month's disasters if given (0 where none struck) and the network's prediction."""
     windows = _windows(filled)
     model = model or _train_network(filled, windows)
     preds = ml.mlp_predict(windows, model).select("location_key", "date", F.col("prediction").alias("_seq"))
     rows, feats = _train_lagged(filled)
+    if disasters is not None:
+        rows = rows.join(disasters, ["location_key", "date"], "left").fillna(0.0, DISASTERS)
+        feats = feats + DISASTERS
     stacked = rows.join(preds, ["location_key", "date"]).select(
         "location_key", "date", "split", "label",
         F.array(*[F.col(c).cast("double") for c in feats], F.col("_seq")).alias("features"))
@@ -118,11 +127,17 @@ def stack_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked
 
 
-def _fit_classifier(stacked: DataFrame):
+def _fit_classifier(stacked: DataFrame, tuned: bool = False):
+    """Boosted trees on oversampled training months; ``tuned`` lets validation months choose how many trees."""
     train = stacked.filter(F.col("split") == "train").select(
         F.concat_ws("|", "location_key", F.col("date").cast("string")).alias("row_id"), "label", "features")
     balanced = ml.smote(train, "row_id", "features", "label", k=3, seed=42)
-    return ml.fit_boosted_trees(balanced, "features", "label", **CLASSIFIER)
+    later = stacked.filter((F.col("split") == "validation") & F.col("label").isNotNull())
+    if not tuned or later.isEmpty():
+        return ml.fit_boosted_trees(balanced, "features", "label", **CLASSIFIER)
+    rows = balanced.select("label", "features", F.lit(False).alias("held_out")).unionByName(
+        later.select(F.col("label").cast("int").alias("label"), "features", F.lit(True).alias("held_out")))
+    return ml.fit_boosted_trees(rows, "features", "label", validation="held_out", **CLASSIFIER)
 
 
 def outbreak_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +151,7 @@ def outbreak_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_outbreak_model(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
-    """Train the network and the classifier, tune the threshold on validation months, save a bundle.
+    """Train the network and the classifier, tune trees and threshold on validation months, save a bundle.
 
     The bundle folder holds the MLlib classifier, the network weights and
     scaling, the feature list, the lookback and the threshold.  Returns one
@@ -144,16 +159,16 @@ def train_outbreak_model(spark: SparkSession, data_dir: str, bundle_path: str |
     """
     bundle_path = bundle_path or run_folder(spark, "outbreak-bundle")
     filled = _filled(spark, data_dir)
-    stacked, network = _stacked(filled)
+    stacked, network = _stacked(filled, disasters=_disasters(spark, data_dir))
     stacked = stacked.checkpoint(eager=True)
-    model = _fit_classifier(stacked)
+    model = _fit_classifier(stacked, tuned=True)
     scored = ml.outbreak_probability(model, stacked).checkpoint(eager=True)
     sweep = evaluate.threshold_sweep(scored.filter(F.col("split") == "validation"))
     threshold = sweep.filter("best").select("threshold").first()
     threshold = float(threshold[0]) if threshold else 0.5
     model.write().overwrite().save(f"{bundle_path}/classifier")
     meta = {"network": network, "lookback": LOOKBACK, "threshold": threshold, "target": TARGET,
-            "features": _lag_features(_lagged(filled)) + ["sequence_prediction"]}
+            "features": _lag_features(_lagged(filled)) + DISASTERS + ["sequence_prediction"]}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite") \
         .text(f"{bundle_path}/meta")
     test = scored.filter(F.col("split") == "test").withColumn(
@@ -171,8 +186,8 @@ def shared_bundle(spark: SparkSession, data_dir: str) -> str:
     the input tables and the settings, so scoring and explanation jobs load the model that the
     training job saved instead of retraining; new input data gets a new bundle.
     """
-    inputs_used = [table_path(data_dir, t) for t in ("climate_readings", "case_reports")]
-    features = [*CLIMATE, TARGET, *series.SERIES_COLUMNS]
+    inputs_used = [table_path(data_dir, t) for t in ("climate_readings", "case_reports", "disaster_events")]
+    features = [*CLIMATE, TARGET, *series.SERIES_COLUMNS, *DISASTERS, "tuned trees"]
     settings = hashlib.sha256(json.dumps([CLASSIFIER, LOOKBACK, features]).encode()).hexdigest()[:12]
     path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/bundles/{fingerprint(spark, inputs_used)}-{settings}"
     if not path_exists(spark, f"{path}/meta"):
@@ -190,7 +205,7 @@ def predict_outbreaks(spark: SparkSession, data_dir: str, bundle_path: str | Non
     """Score panel rows with a saved bundle (the shared bundle of ``data_dir`` when none is given)."""
     bundle_path = bundle_path or shared_bundle(spark, data_dir)
     model, meta = load_bundle(spark, bundle_path)
-    stacked, _ = _stacked(_filled(spark, data_dir), meta["network"])
+    stacked, _ = _stacked(_filled(spark, data_dir), meta["network"], _disasters(spark, data_dir))
     scored = ml.outbreak_probability(model, stacked)
     return scored.select("location_key", "date", "probability",
                          (F.col("probability") >= meta["threshold"]).alias("outbreak"))
@@ -224,7 +239,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 12, bund
 
 def _trained_classifier(spark, data_dir):
     model, meta = load_bundle(spark, shared_bundle(spark, data_dir))
-    stacked, _ = _stacked(_filled(spark, data_dir), meta["network"])
+    stacked, _ = _stacked(_filled(spark, data_dir), meta["network"], _disasters(spark, data_dir))
     return stacked.checkpoint(eager=True), model, meta["features"]
 
 

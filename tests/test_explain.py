@@ -83,3 +83,28 @@ def test_spark_shap_adds_up_to_mllib_margin(spark):
     np.testing.assert_allclose(shap["margin"].loc[raw.index], raw["m"], atol=1e-9)
     sums = shap["shap"].apply(lambda a: float(np.sum(a))) + shap["base"]
     np.testing.assert_allclose(sums.loc[raw.index], raw["m"], atol=1e-9)
+
+
+def test_local_surrogates_name_the_deciding_feature(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.sql import functions as F
+
+    from hazardlens.operators.explain import local_explanations, margins, tree_tables
+
+    rng = np.random.default_rng(7)
+    # The last feature is constant, so three of its quartile bins are empty.
+    rows = [(f"r{i}", [float(v) for v in rng.random(3)] + [1.0]) for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, features array<double>")
+    vectors = df.withColumn("label", (F.col("features")[1] > 0.5).cast("double")).withColumn(
+        "features", array_to_vector("features"))
+    model = GBTClassifier(maxIter=5, maxDepth=2, seed=42).fit(vectors)
+    raw = model.transform(vectors).select(vector_to_array("rawPrediction")[1].alias("m")).toPandas()["m"]
+    np.testing.assert_allclose(margins(tree_tables(model), np.array([r[1] for r in rows])), raw, atol=1e-9)
+    names = ["a", "decides", "c", "constant"]
+    some = df.filter(F.col("features")[1] > 0.8).limit(5).orderBy("id").checkpoint()
+    out = local_explanations(some, df, model, "features", "id", names)
+    first = out.filter("rank = 1").collect()
+    assert len(first) == 5 and all(r["feature"] == "decides" and r["weight"] > 0.05 for r in first)
+    assert sorted(out.collect()) == sorted(local_explanations(some, df, model, "features", "id", names).collect())
+    assert out.filter("feature = 'constant'").agg(F.max(F.abs("weight"))).first()[0] < 1e-9

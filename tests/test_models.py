@@ -122,3 +122,19 @@ def test_baseline_drops_months_without_cases(spark, odd_dir, monkeypatch):
         f"{c} double" for c in [*models.CLIMATE, models.TARGET])).withColumn("date", F.to_date("date"))
     monkeypatch.setattr(models, "_filled", lambda spark, data_dir: filled)
     assert {r["location_key"] for r in models.logistic_baseline(spark, odd_dir).collect()} == {"a"}
+
+
+def test_saved_bundle_gives_the_trained_probabilities(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(models, "CLASSIFIER", {"trees": 4, "depth": 2, "rate": 0.1, "seed": 42})
+    fitted = []
+    fit = models._fit_classifier
+    monkeypatch.setattr(models, "_fit_classifier", lambda rows, tuned: fitted.append((fit(rows, tuned), rows)) or fitted[0][0])
+    summary = models.train_outbreak_model(spark, small_dir, scratch_dir).first()
+    model, rows = fitted[0]
+    assert set(models.DISASTERS) <= set(models.load_bundle(spark, scratch_dir)[1]["features"])
+    assert summary["n_features"] == len(rows.first()["features"])
+    trained = {(r["location_key"], r["date"]): r["probability"] for r in ml.outbreak_probability(model, rows).collect()}
+    again = {(r["location_key"], r["date"]): r["probability"]
+             for r in models.predict_outbreaks(spark, small_dir, scratch_dir).collect()}
+    assert trained.keys() == again.keys() and trained
+    assert all(abs(trained[k] - again[k]) < 1e-9 for k in trained)
