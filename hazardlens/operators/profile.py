@@ -1,10 +1,9 @@
 """Profiling and dashboard aggregates over the curated daily tables.
 
-All of these are single aggregations (partial aggregation before the
-shuffle) or small projections of them; none holds a whole column in one
-task except the exact quantiles of ``describe``, which Spark computes with a
-sort-based percentile per column.  ``approx_quantiles`` is the bounded-memory
-alternative for very large inputs.
+All of these are aggregations with a partial step before the shuffle, or small
+projections of them; none holds a whole column in one task.  The exact
+quantiles of ``describe`` come from a distributed sort, ``approx_quantiles`` is
+the cheaper alternative for very large inputs.
 """
 
 from __future__ import annotations
@@ -14,6 +13,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazardlens.functions import round_half_up
+from hazardlens.operators.ordering import with_running_sums
+
+
+def quartiles(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Exact quartiles (column_name, p25, p50, p75) of each column with a value, interpolated linearly.
+
+    Equal values are counted before the sort, so a very common value is one row of it.
+    """
+    values = (df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+                                           for c in cols])))
+              .filter(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    sums = with_running_sums(values, [F.col("column_name"), F.col("value")], ["n"])
+    spans = sums.groupBy("column_name").agg(F.min(F.col("cum_n") - F.col("n")).alias("before"), F.sum("n").alias("total"))
+    end = F.col("cum_n") - F.col("before")
+
+    def quantile(q: float):
+        exact = (F.col("total") - 1) * q
+        lower = F.floor(exact)
+
+        def holds(position):
+            return (position >= end - F.col("n")) & (position < end)
+
+        share = F.when(holds(lower), 1 - (exact - lower)).otherwise(0.0) + F.when(holds(lower + 1), exact - lower).otherwise(0.0)
+        return F.sum(F.when(share > 0, F.col("value") * share))
+
+    return sums.join(spans, "column_name").groupBy("column_name").agg(
+        quantile(0.25).alias("p25"), quantile(0.5).alias("p50"), quantile(0.75).alias("p75"))
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -21,13 +48,11 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        aggs.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"),
-            F.percentile(x, 0.25).alias("p25"), F.percentile(x, 0.5).alias("p50"),
-            F.percentile(x, 0.75).alias("p75"), F.max(x).alias("max")).alias(c))
+        aggs.append(F.struct(F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
+                             F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max")).alias(c))
     wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*[F.col(c) for c in cols])))
+    return (wide.select(F.inline(F.array(*[F.col(c) for c in cols]))).join(quartiles(df, cols), "column_name", "left")
+            .select("column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
