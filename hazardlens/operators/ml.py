@@ -364,21 +364,21 @@ def mlp_roll(df: DataFrame, model: dict, low: float, high: float) -> DataFrame:
 
 def fit_boosted_trees(train: DataFrame, features_col: str = "features", label: str = "label",
                       trees: int = 200, depth: int = 5, rate: float = 0.1, seed: int = 42,
-                      subsample: float = 1.0, feature_subset: str = "all", validation: str | None = None):
-    """MLlib gradient-boosted trees with log loss.
-
-    Rows marked true in the column ``validation`` are not fitted: boosting
-    stops early once their loss no longer falls.
-    """
+                      subsample: float = 1.0, feature_subset: str = "all"):
+    """MLlib gradient-boosted trees with log loss."""
     data = train.withColumn("_label", F.col(label).cast("double"))
     if dict(data.dtypes)[features_col].startswith("array"):
         data = data.withColumn(features_col, array_to_vector(features_col))
-    booster = GBTClassifier(featuresCol=features_col, labelCol="_label", maxIter=trees, maxDepth=depth,
-                            stepSize=rate, seed=seed, subsamplingRate=subsample,
-                            featureSubsetStrategy=feature_subset, lossType="logistic")
-    if validation:
-        booster = booster.setValidationIndicatorCol(validation)
-    return booster.fit(data)
+    return GBTClassifier(featuresCol=features_col, labelCol="_label", maxIter=trees, maxDepth=depth,
+                         stepSize=rate, seed=seed, subsamplingRate=subsample,
+                         featureSubsetStrategy=feature_subset, lossType="logistic").fit(data)
+
+
+def best_tree_count(model, df: DataFrame, features_col: str = "features", label: str = "label") -> int:
+    """How many of the model's trees, from the first on, give the smallest log loss on ``df``."""
+    data = df.select(F.col(label).cast("double").alias("_label"), array_to_vector(features_col).alias(features_col))
+    losses = model.evaluateEachIteration(data)
+    return 1 + int(np.argmin(losses))
 
 
 def outbreak_probability(model, df: DataFrame, features_col: str = "features") -> DataFrame:

@@ -132,12 +132,12 @@ def _fit_classifier(stacked: DataFrame, tuned: bool = False):
     train = stacked.filter(F.col("split") == "train").select(
         F.concat_ws("|", "location_key", F.col("date").cast("string")).alias("row_id"), "label", "features")
     balanced = ml.smote(train, "row_id", "features", "label", k=3, seed=42)
+    model = ml.fit_boosted_trees(balanced, "features", "label", **CLASSIFIER)
     later = stacked.filter((F.col("split") == "validation") & F.col("label").isNotNull())
     if not tuned or later.isEmpty():
-        return ml.fit_boosted_trees(balanced, "features", "label", **CLASSIFIER)
-    rows = balanced.select("label", "features", F.lit(False).alias("held_out")).unionByName(
-        later.select(F.col("label").cast("int").alias("label"), "features", F.lit(True).alias("held_out")))
-    return ml.fit_boosted_trees(rows, "features", "label", validation="held_out", **CLASSIFIER)
+        return model
+    best = ml.best_tree_count(model, later)
+    return ml.fit_boosted_trees(balanced, "features", "label", **{**CLASSIFIER, "trees": best})
 
 
 def outbreak_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
