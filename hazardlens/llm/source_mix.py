@@ -113,7 +113,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     placed = (sized.join(sources.select("position", "name"), F.col("source").eqNullSafe(F.col("name")))
               .select("doc_id", "position", "size", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")))
 
-    counts = stored(placed.groupBy("position", "size", "slot").agg(F.count("doc_id").alias("in_slot")), "size-counts")
+    counts = stored(placed.groupBy("position", "size", "slot").agg(F.count(F.lit(1)).alias("in_slot")), "size-counts")
     classes = counts.groupBy("position", "size").agg(F.sum("in_slot").alias("n"))
     rates = balance(classes.groupBy("position").agg(F.sum(F.col("size") * F.col("n")).alias("words"))
                     .filter("words > 0"), {"position": {k: t for k, t in enumerate(target) if t > 0}})
@@ -139,7 +139,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it."""
-    copies = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*docs.columns))
+    """``docs`` with each row repeated as often as the mix takes it.
+
+    Rows that share a doc_id, or have none, are each taken their mean number of times, rounded.
+    """
+    copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("_mixed")).agg(F.round(F.avg("copies")).cast("int").alias("_copies"))
+              .filter("_copies > 0"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed")))
+            .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

@@ -134,7 +134,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, block_rows: int = 819
     """Links of each row of ``vectors`` (vec_id, embedding, label) with others of its label, and the group it belongs to.
 
     Returns vec_id, n_links, component_id (the smallest vec_id reachable) and
-    kept (whether that is the vector itself).  Rows without a label, and
+    kept (whether that is the vector itself).  Rows without an id or a label, and
     vectors that are null, all zero, or hold a null or a number that is not
     finite, link with nothing; so do vectors of different lengths.  Ids are
     unique.  The number of blocks of a label follows from its count, so a
@@ -142,7 +142,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, block_rows: int = 819
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
-    usable = F.col("label").isNotNull() & F.coalesce(
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.coalesce(
         F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
     valid = rows.filter(usable).withColumn("size", F.size("v"))
     blocks = valid.groupBy("label", "size").agg(F.ceil(F.count("vec_id") / block_rows).cast("int").alias("blocks"))

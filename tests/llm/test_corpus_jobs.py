@@ -90,10 +90,10 @@ def test_archives_give_back_what_was_written(spark):
 
 def test_vector_links_ignore_odd_vectors(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [2.0, 0.1], 1), (2, [1.0, 0.0], 2), (3, None, 1), (4, [0.0, 0.0], 1), (5, [1.0, None], 1),
-            (6, [float("nan"), 1.0], 1), (7, [1.0, 0.0], None), (8, [3.0, 0.0], 1)]
+            (6, [float("nan"), 1.0], 1), (7, [1.0, 0.0], None), (8, [3.0, 0.0], 1), (None, [1.0, 0.0], 1)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
     found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(table, block_rows=1).collect()}
-    assert found == {**{k: (0, k) for k in range(2, 8)}, 0: (2, 0), 1: (2, 0), 8: (2, 0)}
+    assert found == {**{k: (0, k) for k in (*range(2, 8), None)}, 0: (2, 0), 1: (2, 0), 8: (2, 0)}
 
 
 def test_mix_meets_its_targets(spark, docs):
@@ -108,6 +108,13 @@ def test_mix_meets_its_targets(spark, docs):
     assert source_mix.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_repeats_rows_that_share_an_id_or_have_none(spark):
+    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c d", "s"), (2, None, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    key = lambda r: (r[0] or 0, r[1] or "")
+    assert sorted(map(tuple, source_mix.take_mix(spark, table, "").collect()), key=key) == sorted(rows, key=key)
+
+
 def test_balance_meets_two_kinds_of_targets(spark):
     cells = spark.createDataFrame([(0, 0, 10.0), (0, 1, 30.0), (1, 0, 40.0), (1, 1, 20.0)], "a int, b int, words double")
     rows = source_mix.balance(cells, {"a": {0: 60.0, 1: 40.0}, "b": {0: 50.0, 1: 50.0}}).collect()
