@@ -8,14 +8,17 @@ units), and the cell gets the mean of ``c`` over the ``k`` nearest donors
 
 Rows fall into a handful of missing-value patterns.  For every pair of a
 query pattern and a donor pattern the shared columns ``T`` are fixed, so
-donors are placed on a grid over ``T`` and each query only joins the cells
-within ``r`` steps of its own.  Any donor outside those cells differs by more
-than ``r`` cell widths in some shared column, hence lies farther than
-``sqrt(d / |T|) * r * width``; when the k-th candidate is within that
-bound the answer is exact.  Queries that are not yet settled retry with a
-wider ring and, finally, against every donor of the relevant patterns, so no
-candidate cap ever changes the result.  Cell widths shrink with the row
-count so neighbourhoods hold a few dozen rows at any scale.
+donors are placed on a grid over ``T`` and each query only joins its own cell
+and the ones beside it.  Any donor outside those cells differs by more than a
+cell width in some shared column, hence lies farther than
+``sqrt(d / |T|) * width``; when the k-th candidate is within that bound the
+answer is exact.  Queries that are not yet settled retry on a grid of wider
+cells, until the bound holds or the cells beside them span all the data.
+
+Donors of one pattern with equal shared values are equally far from any query,
+so only the first ``k`` of them can count and the others are left out.  A cell
+with a common value, such as days without rain, thus stays small.  Cell widths
+shrink with the row count, so neighbourhoods hold a few dozen rows at any scale.
 """
 
 from __future__ import annotations
@@ -43,10 +46,11 @@ def _bits(mask: int, d: int) -> list[int]:
 
 
 def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...] = ("location_key", "date"),
-               tie_cols: tuple[str, ...] = ("date", "location_key"), rings: tuple[int, ...] = (1, 3)) -> DataFrame:
+               tie_cols: tuple[str, ...] = ("date", "location_key"), growth: int = 3) -> DataFrame:
     """Fill NULL cells of ``cols`` with the mean of the ``k`` nearest donors (see module doc).
 
     Returns the key columns and the filled ``cols`` (as double), one row per input row.
+    ``growth`` is how many times wider the cells of each further grid are.
     """
     spark = df.sparkSession
     d = len(cols)
@@ -56,7 +60,8 @@ def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...]
             .checkpoint(eager=True))
     # Planning parameters: a few scalars and the distinct missing-value patterns (at most 2^d).
     stats = base.agg(*[F.stddev_pop(c).alias(f"s{j}") for j, c in enumerate(cols)],
-                     *[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)]).first()
+                     *[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)],
+                     *[(F.max(c) - F.min(c)).alias(f"r{j}") for j, c in enumerate(cols)]).first()
     pattern_sizes = {r["_mask"]: r["n"] for r in base.groupBy("_mask").agg(F.count(F.lit(1)).alias("n")).collect()}
     masks = sorted(pattern_sizes)
     full = (1 << d) - 1
@@ -80,18 +85,20 @@ def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...]
     pairs = sorted({(dm, t) for _, _, dm, t in combos})
     tmasks = sorted({t for _, t in pairs})
     cell_width = {(dm, t): width(dm, t) for dm, t in pairs}
+    # Cells this many times wider put all donors beside any query.
+    widest = max((stats[f"r{j}"] / cell_width[(dm, t)] for dm, t in pairs for j in _bits(t, d)), default=1.0)
     unit_bound = {(dm, t): math.sqrt(d / len(_bits(t, d))) * cell_width[(dm, t)] for dm, t in pairs}
     width_map = F.create_map(*[x for (dm, t), w in cell_width.items() for x in (F.lit(dm * span + t), F.lit(w))])
 
     combo_df = spark.createDataFrame(combos, "_qmask int, _c int, _dmask int, _t int")
-    # Per (query pattern, column) the smallest per-ring bound over its donor patterns.
+    # Per (query pattern, column) the smallest bound over its donor patterns.
     qbound = {}
     for q, c, dm, t in combos:
         qbound[(q, c)] = min(qbound.get((q, c), float("inf")), unit_bound[(dm, t)])
     bound_df = spark.createDataFrame([(q, c, b) for (q, c), b in qbound.items()], "_qmask int, _c int, _unit double")
 
-    def cells(prefix: str):
-        w = F.element_at(width_map, F.col("_dmask") * span + F.col("_t"))
+    def cells(prefix: str, scale: int):
+        w = F.element_at(width_map, F.col("_dmask") * span + F.col("_t")) * scale
         return F.array(*[F.when(F.col("_t").bitwiseAND(1 << j) != 0,
                                 F.floor(F.col(f"{prefix}{c}") / w)).otherwise(F.lit(0)).cast("long")
                          for j, c in enumerate(cols)])
@@ -100,7 +107,10 @@ def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...]
     donors = (base.join(F.broadcast(donor_pairs), F.col("_mask") == F.col("_dmask"))
               .select(*[F.col(x).alias(f"_d_{x}") for x in keys], *[F.col(c).alias(f"_d_{c}") for c in cols],
                       "_dmask", "_t"))
-    donors = donors.withColumn("_cell", cells("_d_")).checkpoint(eager=True)
+    shared_values = F.array(*[F.when(F.col("_t").bitwiseAND(1 << j) != 0, F.col(f"_d_{c}")) for j, c in enumerate(cols)])
+    first = Window.partitionBy("_dmask", "_t", "_at").orderBy(*[f"_d_{x}" for x in tie_cols])
+    donors = (donors.withColumn("_at", shared_values).withColumn("_nth", F.row_number().over(first))
+              .filter(F.col("_nth") <= k).drop("_at", "_nth").checkpoint(eager=True))
 
     queries = (base.filter(F.col("_mask") != full)
                .select(*keys, *cols, "_mask", F.explode(F.array(*[F.when(F.col(c).isNull(), F.lit(j))
@@ -129,32 +139,31 @@ def knn_impute(df: DataFrame, cols: list[str], k: int = 5, keys: tuple[str, ...]
         return pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
 
     q_with_t = queries.join(F.broadcast(combo_df.withColumnRenamed("_qmask", "_mask")), ["_mask", "_c"])
+    off_rows = [(t, list(o)) for t in tmasks for o in itertools.product((-1, 0, 1), repeat=d)
+                if all(o[j] == 0 for j in range(d) if not t >> j & 1)]
+    off_df = spark.createDataFrame(off_rows, "_t int, _off array<long>")
     settled = None
     pending = q_with_t
-    for r in rings:
-        offs = [o for o in itertools.product(range(-r, r + 1), repeat=d)]
-        off_rows = [(t, list(o)) for t in tmasks for o in offs
-                    if all(o[j] == 0 for j in range(d) if not t >> j & 1)]
-        off_df = spark.createDataFrame(off_rows, "_t int, _off array<long>")
-        probe = (pending.withColumn("_qcell", cells(""))
+    scale = 1
+    while True:
+        probe = (pending.withColumn("_qcell", cells("", scale))
                  .join(F.broadcast(off_df), "_t")
                  .withColumn("_cell", F.zip_with("_qcell", "_off", lambda a, b: a + b))
                  .drop("_qcell", "_off"))
-        best = top_k(pair_rows(probe, donors)).checkpoint(eager=True)
-        verdict = (best.groupBy(*qkeys)
-                   .agg(F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_kth"), F.first("_unit").alias("_u"))
-                   .withColumn("_ok", (F.col("_n") == k) & (F.col("_kth") <= F.col("_u") * r))
-                   .select(*qkeys, "_ok"))
-        done = best.join(verdict.filter("_ok"), qkeys, "left_semi").select(*qkeys, "_v")
+        best = top_k(pair_rows(probe, donors.withColumn("_cell", cells("_d_", scale)))).checkpoint(eager=True)
+        if scale >= widest:
+            done = best.select(*qkeys, "_v")
+            settled = done if settled is None else settled.unionByName(done)
+            break
+        near = (best.groupBy(*qkeys)
+                .agg(F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_kth"), F.first("_unit").alias("_u"))
+                .filter((F.col("_n") == k) & (F.col("_kth") <= F.col("_u") * scale)).select(*qkeys))
+        done = best.join(near, qkeys, "left_semi").select(*qkeys, "_v")
         settled = done if settled is None else settled.unionByName(done)
-        open_keys = pending.select(*qkeys).distinct().join(verdict.filter("_ok"), qkeys, "left_anti")
-        pending = pending.join(open_keys, qkeys, "left_semi").checkpoint(eager=True)
+        pending = pending.join(near, qkeys, "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
-    # Whatever is still open is answered against every donor of its patterns.
-    if not pending.isEmpty():
-        rest = top_k(pair_rows(pending, donors.drop("_cell"))).select(*qkeys, "_v")
-        settled = settled.unionByName(rest) if settled is not None else rest
+        scale *= growth
     filled = (settled.groupBy(*qkeys).agg(F.avg("_v").alias("_fill"))
               .groupBy(*keys).agg(*[F.max(F.when(F.col("_c") == j, F.col("_fill"))).alias(f"_f{j}")
                                     for j in range(d)]))

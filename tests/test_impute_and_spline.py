@@ -30,7 +30,8 @@ def _brute(pdf, k=5):
     return out
 
 
-def test_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("common", [False, True])
+def test_knn_matches_brute_force(spark, common):
     rnd = random.Random(3)
     rows = []
     for i in range(160):
@@ -39,6 +40,10 @@ def test_knn_matches_brute_force(spark):
         for j in range(4):
             if rnd.random() < 0.12:
                 vals[j] = None
+        if common and i % 3:
+            vals[:3] = [25.0, 65.0, 0.0]   # many donors with equal values
+        if i == 7:
+            vals = [900.0, None, 0.0, None]   # far from every donor
         if i == 5:
             vals = [None, None, None, 3.0]   # shares only one column with most donors
         rows.append((f"c{i % 4}", dt.date(2020, 1, 1) + dt.timedelta(days=i // 4), *vals))
