@@ -1,15 +1,15 @@
 """Outbreak models: logistic baseline, SMOTE oversampling, the sequence network and boosted trees.
 
 * The logistic baseline and the boosted trees are MLlib estimators.
-* SMOTE finds each minority row's nearest minority neighbours with an exact
-  band join on a one-dimensional projection (the projection never exceeds
-  the true distance, so a band as wide as the k-th distance holds every
-  closer row), then makes synthetic rows with seeded hashes of row ids.
+* SMOTE finds the nearest minority neighbours of the rows it starts from by
+  comparing blocks of rows around pivots, without those that the triangle
+  inequality rules out, then makes synthetic rows with seeded hashes of row
+  ids.
 * The sequence network (an MLP with layers 64 and 32) is trained by
-  parameter averaging: every partition runs a few Adam epochs on its shard
-  from the current weights, the averaged weights start the next round, and
-  the best weights on a 10% validation slice are kept (early stopping).
-  Only the weights - a few thousand numbers - travel through the driver.
+  parameter averaging: every partition runs a few Adam epochs on each batch
+  of its shard from the current weights, Spark averages the weights for the
+  next round, and the best weights on a 10% validation slice are kept (early
+  stopping).  Only the averages - a few thousand numbers - reach the driver.
 """
 
 from __future__ import annotations
@@ -59,57 +59,101 @@ def _unit_hash(seed: int, *cols) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30)).cast("double") / float(1 << 30)
 
 
-def nearest_neighbours(rows: DataFrame, id_col: str, vec_col: str, k: int = 3) -> DataFrame:
-    """Exact k nearest other rows (Euclidean) for every row: (id, nb_id, dist, nb_rank).
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distance of every row of ``a`` to every row of ``b``."""
+    total = np.zeros((len(a), len(b)))
+    for one, other in zip(a.T, b.T):
+        total += (one[:, None] - other) ** 2
+    return np.sqrt(total)
 
-    Rows are bucketed on their projection onto a unit vector; a pair only
-    meets when their buckets are within ``r``.  Rows outside the band differ
-    by more than ``r`` bucket widths along the projection, hence lie farther
-    than that, so a row whose k-th candidate is within ``r`` widths is
-    settled.  Unsettled rows retry with a band four times wider until the
-    band spans every bucket, which makes the search exact without a cap.
+
+def _asked_cells(pivots: np.ndarray, radius: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """Whether cell j can hold one of the ``k`` nearest rows of any row in cell i, as a matrix (i, j).
+
+    Cells hold ``sizes`` rows within ``radius`` of their pivot.  The k + 1 rows
+    of the cells that are surely closest bound the distance to look within.
+    """
+    between, around = _distances(pivots, pivots), radius[:, None] + radius
+    farthest = between + around
+    order = np.argsort(farthest, axis=1)
+    enough = np.argmax(np.cumsum(sizes[order], axis=1) >= min(k + 1, sizes.sum()), axis=1)
+    bound = np.take_along_axis(farthest, order, axis=1)[np.arange(len(pivots)), enough]
+    return between - around <= bound[:, None] * (1 + 1e-9) + 1e-9
+
+
+def nearest_neighbours(rows: DataFrame, id_col: str, vec_col: str, k: int = 3, wanted: DataFrame | None = None,
+                       block_rows: int = 2000, max_pivots: int = 1024) -> DataFrame:
+    """Exact k nearest other rows (Euclidean) as (id, nb_id, dist, nb_rank), for all rows or the ids in ``wanted``.
+
+    Every row belongs to the cell of its nearest pivot, one of at most
+    ``max_pivots`` rows, and large cells are dealt into blocks of about
+    ``block_rows``.  A block is compared with those of all cells that can hold
+    a near row.  Of rows with equal vectors only the first k + 1 can be among
+    the nearest, so repeated vectors do not make a cell grow.
     """
     spark = rows.sparkSession
+    ship_package(spark)
     checkpoint_root(spark)
-    dim = len(rows.select(vec_col).first()[0])
-    unit = F.array(*[F.lit(1.0 / math.sqrt(dim)) for _ in range(dim)])
-    proj = F.aggregate(F.zip_with(vec_col, unit, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    base = rows.select(id_col, vec_col, proj.alias("_p"))
-    stats = base.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("_p").alias("s"),
-                     F.min("_p").alias("lo"), F.max("_p").alias("hi")).first()
-    n = max(int(stats["n"]), 1)
-    width = max((stats["s"] or 0.0) * 6.0 * 32.0 / (3.0 * n), 1e-9)
-    span = int(math.floor((stats["hi"] - stats["lo"]) / width)) + 1 if stats["hi"] is not None else 1
-    base = base.withColumn("_b", F.floor(F.col("_p") / width)).checkpoint(eager=True)
-    other = base.select(F.col(id_col).alias("_nb"), F.col(vec_col).alias("_nv"), F.col("_b").alias("_nbk"))
-
-    def ranked(pairs: DataFrame) -> DataFrame:
-        dist = F.sqrt(F.aggregate(F.zip_with(vec_col, "_nv", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                                  lambda acc, x: acc + x))
-        w = Window.partitionBy(id_col).orderBy("_d", "_nb")
-        return (pairs.filter(F.col(id_col) != F.col("_nb")).withColumn("_d", dist)
-                .withColumn("nb_rank", F.row_number().over(w)).filter(F.col("nb_rank") <= k)
-                .select(id_col, "_nb", "_d", "nb_rank"))
-
-    settled = None
-    pending = base
-    r = 1
-    while True:
-        last = r >= span
-        probe = pending.withColumn("_nbk", F.explode(F.sequence(F.col("_b") - r, F.col("_b") + r)))
-        best = ranked(probe.join(other, "_nbk"))
-        if last:
-            done = best
-        else:
-            verdict = (best.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"), F.max("_d").alias("_kth"))
-                       .filter((F.col("_n") == k) & (F.col("_kth") <= width * r)))
-            done = best.join(verdict, id_col, "left_semi")
-            pending = pending.join(verdict, id_col, "left_anti").checkpoint(eager=True)
-        settled = done if settled is None else settled.unionByName(done)
-        if last or pending.isEmpty():
-            break
-        r = min(r * 4, span)
-    return settled.select(id_col, F.col("_nb").alias("nb_id"), F.col("_d").alias("dist"), "nb_rank")
+    id_type = dict(rows.dtypes)[id_col]
+    base = rows.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("x")).checkpoint(eager=True)
+    chosen = base.orderBy(F.xxhash64("id"), "id").limit(min(max_pivots, math.ceil(base.count() / block_rows))).collect()
+    if not chosen:
+        return spark.createDataFrame([], f"{id_col} {id_type}, nb_id {id_type}, dist double, nb_rank int")
+    pivots = np.array([r["x"] for r in chosen])
+
+    @F.pandas_udf("cell int, away double")
+    def nearest_pivot(x: pd.Series) -> pd.DataFrame:
+        away = _distances(np.vstack(x.to_numpy()), pivots)
+        return pd.DataFrame({"cell": away.argmin(axis=1), "away": away.min(axis=1)})
+
+    placed = base.withColumn("at", nearest_pivot("x")).select("id", "x", "at.cell", "at.away").checkpoint(eager=True)
+    same = Window.partitionBy("x").orderBy("id")
+    others = (placed.withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= k + 1)
+              .select("id", "x", "cell").checkpoint(eager=True))
+    asking = placed.select("id", "x", "cell")
+    if wanted is not None:
+        asking = asking.join(wanted.select(F.col(id_col).alias("id")), "id", "left_semi")
+
+    radius, n_asking, n_others = np.zeros((3, len(pivots)))
+    for r in placed.groupBy("cell").agg(F.max("away").alias("away"), F.count("id").alias("n")).collect():
+        radius[r["cell"]], n_asking[r["cell"]] = r["away"], r["n"]
+    for r in others.groupBy("cell").agg(F.count("id").alias("n")).collect():
+        n_others[r["cell"]] = r["n"]
+    asked = _asked_cells(pivots, radius, n_others, k)
+    parts = [np.ceil(n / block_rows).astype(int).tolist() for n in (n_asking, n_others)]
+
+    def dealt(side: DataFrame, own: int) -> DataFrame:
+        """Rows of one side, once for each block of the other side that they meet."""
+        meets = asked if own == 0 else asked.T
+        cells = spark.createDataFrame(
+            [(i, parts[own][i], [(j, part) for j in np.flatnonzero(meets[i]).tolist() for part in range(parts[1 - own][j])])
+             for i in range(len(pivots))], "cell int, parts int, blocks array<struct<cell:int,part:int>>")
+        pair = side.join(cells, "cell").select(
+            "id", "x", "cell", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.explode("blocks").alias("met"))
+        here, there = (keys[:2], keys[2:]) if own == 0 else (keys[2:], keys[:2])
+        # New column identities, as both sides come from one table.
+        return pair.select(F.col("id").alias("id"), F.col("x").alias("x"),
+                           F.col("cell").alias(here[0]), F.col("part").alias(here[1]),
+                           F.col("met.cell").alias(there[0]), F.col("met.part").alias(there[1]))
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if not len(left) or not len(right):
+            return pd.DataFrame({"id": left["id"][:0], "nb_id": right["id"][:0], "dist": np.zeros(0)})
+        right = right.sort_values("id")
+        ids, near = left["id"].to_numpy(), right["id"].to_numpy()
+        away = _distances(np.vstack(left["x"].to_numpy()), np.vstack(right["x"].to_numpy()))
+        away[ids[:, None] == near] = np.inf
+        best = np.argsort(away, axis=1, kind="stable")[:, :k]
+        found = pd.DataFrame({"id": np.repeat(ids, best.shape[1]), "nb_id": near[best.ravel()],
+                              "dist": np.take_along_axis(away, best, axis=1).ravel()})
+        return found[np.isfinite(found["dist"])]
+
+    keys = ["cell", "part", "other_cell", "other_part"]
+    found = dealt(asking, 0).groupBy(*keys).cogroup(dealt(others, 1).groupBy(*keys)).applyInPandas(
+        compare, f"id {id_type}, nb_id {id_type}, dist double")
+    order = Window.partitionBy("id").orderBy("dist", "nb_id")
+    return (found.withColumn("nb_rank", F.row_number().over(order)).filter(F.col("nb_rank") <= k)
+            .withColumnRenamed("id", id_col))
 
 
 def smote(df: DataFrame, id_col: str, features: str, label: str = "label", k: int = 3, seed: int = 42) -> DataFrame:
@@ -133,12 +177,12 @@ def smote(df: DataFrame, id_col: str, features: str, label: str = "label", k: in
         return originals
     kk = min(k, m - 1)
     minor = df.filter(F.col(label) == minority).select(F.col(id_col).alias("_id"), F.col(features).alias("_x"))
-    nbrs = nearest_neighbours(minor, "_id", "_x", kk)
     ranked = with_global_rank(minor.withColumn("_h", F.xxhash64(F.lit(seed), F.col("_id"))),
                               [F.col("_h"), F.col("_id")], "_r")
     # Row with rank r (1-based) seeds synthetic indices s = r - 1, r - 1 + m, ...
     per_row = ranked.withColumn("_copies", F.floor((F.lit(need) - F.col("_r")) / m).cast("int") + 1) \
         .filter(F.col("_copies") > 0)
+    nbrs = nearest_neighbours(minor, "_id", "_x", kk, wanted=per_row)
     seeds = per_row.select("_id", "_x", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_j"),
                            "_r").withColumn("_s", F.col("_r") - 1 + F.col("_j") * m)
     seeds = seeds.withColumn("nb_rank", (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("_s")), F.lit(kk)) + 1)
@@ -269,18 +313,18 @@ def train_mlp(windows: DataFrame, hidden=(64, 32), max_epochs: int = 500, epochs
         bc = spark.sparkContext.broadcast(flat)
 
         def run(batches):
-            frames = list(batches)
-            pdf = pd.concat(frames) if frames else pd.DataFrame({"x": [], "y": []})
-            if len(pdf) == 0:
-                return
-            x, y = _as_matrix(pdf, stats)
-            p = MLPParams(params.sizes, bc.value)
-            out = _adam_epochs(p, x, y, epochs_per_round, lr, batch, seed + round_no)
-            yield pd.DataFrame({"w": [out.tolist()], "n": [len(y)]})
-
-        rows = train.mapInPandas(run, "w array<double>, n long").collect()
-        total = sum(r["n"] for r in rows)
-        return sum(np.asarray(r["w"]) * r["n"] for r in rows) / total
+            weights, n = bc.value, 0
+            for pdf in batches:
+                if len(pdf):
+                    x, y = _as_matrix(pdf, stats)
+                    weights = _adam_epochs(MLPParams(params.sizes, weights), x, y, epochs_per_round, lr, batch, seed + round_no)
+                    n += len(y)
+            if n:
+                yield pd.DataFrame({"w": [weights.tolist()], "n": [n]})
+
+        means = (train.mapInPandas(run, "w array<double>, n long").select("n", F.posexplode("w").alias("i", "w"))
+                 .groupBy("i").agg((F.sum(F.col("w") * F.col("n")) / F.sum("n")).alias("w")).collect())
+        return np.array([r["w"] for r in sorted(means)])
 
     def val_loss(flat):
         bc = spark.sparkContext.broadcast(flat)

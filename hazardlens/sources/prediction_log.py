@@ -32,12 +32,15 @@ def append_predictions(spark: SparkSession, rows: DataFrame, log_path: str) -> D
     """Append ``rows`` whose ids are not yet in the log at ``log_path``; returns ``rows``.
 
     The rows are checkpointed first so the ids written and the rows returned
-    come from one evaluation.
+    come from one evaluation.  An id holds its run time, so only log rows of
+    the same times are read; the scan skips the files of other runs.
     """
     checkpoint_root(spark)
     rows = rows.checkpoint(eager=True)
     if path_exists(spark, log_path):
-        logged = spark.read.schema(LOG_SCHEMA).parquet(log_path).select("prediction_id")
+        first, last = rows.agg(F.unix_micros(F.min("created_at")), F.unix_micros(F.max("created_at"))).first()
+        logged = spark.read.schema(LOG_SCHEMA).parquet(log_path).filter(
+            F.col("created_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))).select("prediction_id")
         new = rows.join(logged, "prediction_id", "left_anti")
     else:
         new = rows

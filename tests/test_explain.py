@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from hazardlens.operators.explain import expected_value, margin_shap, tree_shap
+from hazardlens.operators.explain import expected_value, global_importance, margin_shap, tree_shap
 
 
 def _tree():
@@ -108,3 +108,9 @@ def test_local_surrogates_name_the_deciding_feature(spark):
     assert len(first) == 5 and all(r["feature"] == "decides" and r["weight"] > 0.05 for r in first)
     assert sorted(out.collect()) == sorted(local_explanations(some, df, model, "features", "id", names).collect())
     assert out.filter("feature = 'constant'").agg(F.max(F.abs("weight"))).first()[0] < 1e-9
+
+
+def test_global_importance_ranks_mean_absolute_values(spark):
+    table = spark.createDataFrame([([1.0, -3.0, 2.0],), ([-1.0, 1.0, 2.0],)], "shap array<double>")
+    found = {r.feature: (r.mean_abs_shap, r["rank"]) for r in global_importance(table, ["a", "c", "b"]).collect()}
+    assert found == {"b": (2.0, 1), "c": (2.0, 2), "a": (1.0, 3)}

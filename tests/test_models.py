@@ -138,3 +138,34 @@ def test_saved_bundle_gives_the_trained_probabilities(spark, small_dir, scratch_
              for r in models.predict_outbreaks(spark, small_dir, scratch_dir).collect()}
     assert trained.keys() == again.keys() and trained
     assert all(abs(trained[k] - again[k]) < 1e-9 for k in trained)
+
+
+def test_neighbours_are_exact_over_many_blocks(spark):
+    rng = np.random.default_rng(5)
+    points = np.concatenate([rng.normal(c, 1, (40, 3)) for c in (0, 30, 60)] + [np.zeros((30, 3))])
+    table = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "id long, x array<double>")
+    found = ml.nearest_neighbours(table, "id", "x", 3, wanted=table.filter("id % 2 = 0"), block_rows=8).collect()
+    got = {(r.id, r.nb_rank): r.nb_id for r in found}
+    for k in range(0, len(points), 2):
+        away = np.sqrt(((points - points[k]) ** 2).sum(axis=1))
+        order = [j for j in np.lexsort([np.arange(len(points)), away]) if j != k][:3]
+        assert [got.pop((k, rank)) for rank in (1, 2, 3)] == order
+    assert not got
+
+
+def test_network_learns_a_sum(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(600, 3))
+    table = spark.createDataFrame([(k, r.tolist(), float(r[0] + r[1])) for k, r in enumerate(x)],
+                                  "id long, x array<double>, y double").repartition(2)
+    model = ml.train_mlp(table, hidden=(16,), max_epochs=60, epochs_per_round=20, lr=0.01)
+    rows = ml.mlp_predict(table, model).collect()
+    assert np.mean([(r.prediction - r.y) ** 2 for r in rows]) < 0.1
+
+
+def test_elimination_keeps_the_deciding_feature(spark):
+    rng = np.random.default_rng(2)
+    rows = [(*map(float, r), float(r[1] > 0)) for r in rng.normal(size=(200, 3))]
+    found = ml.select_by_rfe(spark.createDataFrame(rows, "a double, b double, c double, y double"), "y", ["a", "b", "c"],
+                             keep=1, trees=2).collect()
+    assert [r.feature for r in found if r.kept] == ["b"] and sorted(r.step_removed or 0 for r in found) == [0, 1, 2]
