@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlens.llm.arrays import SPACE, bounds, mix, pieces, take_runs, text_buffer, text_slices
-from hazardlens.llm.word_encoding import TextEncoder, encoder
+from hazardlens.llm.word_encoding import SLICE_BYTES, TextEncoder, encoder
 from hazardlens.session import ship_package
 
 def cut_chunks(texts: pa.Array, mean_words: int = 32) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -112,7 +112,7 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
         decoder = TextDecoder(coder.tokenizer)
         decimal = [b"%d" % i for i in range(len(decoder.pieces))]
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE_BYTES):
                 ids, starts = encode_chunked(part.column("text"), coder)
                 own = [ids[a:b] for a, b in zip(starts, starts[1:])]
                 yield pa.RecordBatch.from_arrays([

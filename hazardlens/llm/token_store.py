@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hazardlens.llm.arrays import text_slices
 from hazardlens.llm.files import create, open_ranges, read_runs
-from hazardlens.llm.word_encoding import encoder
+from hazardlens.llm.word_encoding import SLICE_BYTES, encoder
 from hazardlens.session import run_folder, ship_package
 
 INDEX = ("doc_id bigint, part int, file string, offset bigint, n_bytes int, n_tokens bigint, "
@@ -40,7 +40,7 @@ def _train(spark: SparkSession, docs: DataFrame, tokenizer: str, dtype: str, sam
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE_BYTES):
                 found, starts = encoder(tokenizer).encode(part.column("text"))
                 yield pa.RecordBatch.from_arrays([pa.array(
                     [found[a:min(b, a + 4096)].astype(dtype).tobytes() for a, b in zip(starts, starts[1:])],
@@ -85,7 +85,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | Non
         offset, done, file = len(header), 0, None
         try:
             for batch in batches:
-                for part in text_slices(batch):
+                for part in text_slices(batch, max_bytes=SLICE_BYTES):
                     if file is None:
                         file = create(f"{folder}/{name}")
                         file.write(header)

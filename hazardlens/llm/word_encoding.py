@@ -17,6 +17,8 @@ import pyarrow as pa
 
 from hazardlens.llm.arrays import SPACE, bounds, pieces, take_runs, text_buffer
 
+#: Bytes of text to encode at once; the arrays at work take many times as much in each task.
+SLICE_BYTES = 4 << 20
 #: Lower-case letters that keep their form under Unicode composition.
 _LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))
