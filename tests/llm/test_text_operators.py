@@ -7,11 +7,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import models
 
 from hazardlens.llm.chunk_encoding import TextDecoder, encode_chunked
 from hazardlens.llm.near_duplicates import EMPTY, joined_sets, sketches
-from hazardlens.llm.piece_counts import PieceCounter
+from hazardlens.llm.piece_counts import PieceCounter, read_vocabulary
 from hazardlens.llm.quality_classifier import estimate_prior
 from hazardlens.llm.quality_rules import text_counts
 from hazardlens.llm.source_mix import share_out
@@ -62,6 +63,13 @@ def test_piece_counts_match_greedy_word_pieces():
         assert counter.count(word) == (0 if found == ["[UNK]"] else len(found)), word
 
 
+def test_piece_counts_spell_every_word():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counter, library = PieceCounter(read_vocabulary(path)), SentencePieceProcessor(model_file=path)
+    for word in ["2024", "ñ", "ñu", "今天天气很好，我们去公园散步。", "สวัสดีครับ", "###", "a▁b", "▁", "🦕x", "\u0000", "龘龘a"]:
+        assert counter.count(word) == len(library.encode(word)), word
+
+
 def test_sketches_fill_every_place_and_estimate_similarity():
     rng = np.random.default_rng(2)
     shared, one, two = (rng.integers(0, 2 ** 63, n).astype(np.uint64) for n in (800, 100, 100))
