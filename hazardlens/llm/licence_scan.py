@@ -1,47 +1,61 @@
-"""Licence notices in documents, found by a paragraph classifier and confirmed against template texts.
+"""Licence notices in documents, found by a passage classifier and confirmed against template texts.
 
-A paragraph is a line.  A logistic regression over its words and word pairs
-names the licence family or ``unknown``; a family counts only above a
-probability that almost no unknown paragraph reaches, and only if the
-paragraph holds most words of one of the family's templates.
+A notice can be wrapped over lines in any way, or stand inside a long line.
+Texts are therefore cut into pieces, a line or ``REACH`` words of a longer one,
+and each piece is read alone and together with the ``REACH`` words after it.
+A logistic regression over words and word pairs weighs every licence family
+against ``unknown``.  A family counts if its weight is above one that almost no
+unknown passage reaches, and if the passage holds the naming words and most
+other words of one of its templates.  One passage can name several families.
 
-Such a paragraph must hold some of the words of that template that are left
-when as many are set aside as may be missing.  The longest words are taken for
-that, and paragraphs without any of them are not scored: they could not be
+Documents without any naming words are not cut up: nothing in them could be
 confirmed.  All work on documents is built-in Spark functions and ML.
 """
 
 from __future__ import annotations
 
-import math
 import re
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hazardlens.llm.text_features import first_by_hash
+
 UNKNOWN = "unknown"
 
-#: Notices by licence family, as their publishers word them.
+#: Words that are read beyond a piece of text; no template is longer.
+REACH = 24
+#: Notices by licence family, as their publishers word them, each with the word or pair of words that names the family.
 TEMPLATES = {
-    "apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
-                   "you may not use this file except in compliance with the License"],
-    "mit": ["Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "bsd": ["Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0",
-                "redistribute it and/or modify it under the terms of the GNU General Public License"],
-    "lgpl-3.0": ["licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"],
-    "mpl-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
-    "cc-by-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "cc-by-sa-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "cc0-1.0": ["Dedicated to the public domain under CC0 1.0", "SPDX-License-Identifier: CC0-1.0"],
-    "proprietary": ["All rights reserved", "Copyright, all rights reserved, no reproduction without written permission"],
+    "apache-2.0": {"Licensed under the Apache License, Version 2.0": "apache",
+                   "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+                   "you may not use this file except in compliance with the License": "in compliance"},
+    "mit": {"Released under the MIT License": "mit", "Licensed under the MIT License": "mit",
+            "SPDX-License-Identifier: MIT": "mit",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "hereby granted"},
+    "bsd": {"Licensed under the BSD 3-Clause License": "bsd", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted": "binary forms"},
+    "gpl-3.0": {"This work is licensed under the GNU General Public License, version 3": "gnu general",
+                "SPDX-License-Identifier: GPL-3.0": "gpl-3.0",
+                "redistribute it and/or modify it under the terms of the GNU General Public License": "gnu general"},
+    "lgpl-3.0": {"licensed under the GNU Lesser General Public License, version 3": "gnu lesser",
+                 "SPDX-License-Identifier: LGPL-3.0": "lgpl-3.0",
+                 "redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "gnu lesser"},
+    "mpl-2.0": {"subject to the terms of the Mozilla Public License, v. 2.0": "mozilla public",
+                "SPDX-License-Identifier: MPL-2.0": "mpl-2.0"},
+    "cc-by-4.0": {"Licensed under CC BY 4.0": "cc by",
+                  "Creative Commons Attribution 4.0 International License": "commons attribution"},
+    "cc-by-sa-4.0": {"Licensed under CC BY-SA 4.0": "by-sa",
+                     "Creative Commons Attribution-ShareAlike 4.0 International License": "attribution-sharealike"},
+    "cc-by-nc-4.0": {"Licensed under CC BY-NC 4.0": "by-nc",
+                     "Creative Commons Attribution-NonCommercial 4.0 International License": "attribution-noncommercial"},
+    "cc0-1.0": {"Dedicated to the public domain under CC0 1.0": "cc0", "SPDX-License-Identifier: CC0-1.0": "cc0-1.0"},
+    "proprietary": {"All rights reserved": "rights reserved",
+                    "Copyright, all rights reserved, no reproduction without written permission": "rights reserved"},
 }
 #: Sentences with words of licences that license nothing.
 DECOYS = ["The driver showed a licence at the border", "You need a fishing license for this lake",
@@ -61,80 +75,107 @@ def ngrams(words: Column) -> Column:
     return F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
 
-def telling_words(least_share: float) -> list[str]:
-    """Words of which every paragraph that holds ``least_share`` of a template's words must hold one."""
-    found = set()
-    for text in (t for texts in TEMPLATES.values() for t in texts):
-        words = sorted(set(re.findall(r"\w+(?:[.\-]\w+)*", text.lower())), key=lambda w: (-len(w), w))
-        found.update(words[:len(words) - math.ceil(least_share * len(words)) + 1])
-    return sorted(found)
-
-
-def _templates(spark: SparkSession) -> DataFrame:
-    rows = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
-    return spark.createDataFrame(rows, "family string, template string")
-
-
-def most_held(words: Column) -> Column:
-    """The largest share of a template's words among ``words``."""
-    return F.greatest(*[F.size(F.array_intersect(F.array(*map(F.lit, wanted)), words)) / len(wanted) for wanted in (
-        sorted(set(re.findall(r"\w+(?:[.\-]\w+)*", text.lower()))) for texts in TEMPLATES.values() for text in texts)])
-
-
-def train(lines: DataFrame, least_share: float, max_lines: int = 4000, false_rate: float = 0.01) -> tuple[PipelineModel, float]:
-    """Fit on the templates, alone and joined to ordinary lines, against at most ``max_lines`` of ``lines`` (text).
-
-    Lines that hold a template are no examples of the unknown class.  Returns
-    the model and the probability that only ``false_rate`` of the unknown
-    lines kept out of the fit reach for any family.
+def names_a_family(text: Column) -> Column:
+    """Whether the text holds the naming words of any template, whatever stands between them."""
+    apart = r"[^\p{L}\p{N}]+"
+    names = {apart.join(map(re.escape, name.split())) for texts in TEMPLATES.values() for name in texts.values()}
+    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(names))})(?![\p{{L}}\p{{N}}])")
+
+
+def held_templates(grams: Column, least_share: float) -> Column:
+    """By family, the template whose naming words and at least ``least_share`` of all words are among ``grams``."""
+    found = []
+    for family, texts in TEMPLATES.items():
+        shares = []
+        for text, name in texts.items():
+            wanted = sorted(set(re.findall(r"\w+(?:[.\-]\w+)*", text.lower())))
+            share = F.size(F.array_intersect(F.array(*map(F.lit, wanted)), grams)) / len(wanted)
+            shares.append(F.when(F.array_contains(grams, name) & (share >= least_share),
+                                 F.struct(share.alias("share"), F.lit(text).alias("template"))))
+        best = F.array_max(F.array(*shares))
+        found.append(F.when(best.isNotNull(), F.struct(F.lit(family).alias("family"), best["template"].alias("template"))))
+    names = sorted({name for texts in TEMPLATES.values() for name in texts.values()})
+    return F.when(F.arrays_overlap(grams, F.array(*map(F.lit, names))), F.array_compact(F.array(*found))).otherwise(
+        F.array().cast("array<struct<family: string, template: string>>"))
+
+
+def passages(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` (doc_id, text): doc_id, piece, line, and the words ``alone`` and ``joined`` to the next ones."""
+    def cut(line: Column, k: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(line), F.lit(REACH)), lambda at: F.struct(
+            k.alias("line"), F.slice(line, at + 1, REACH).alias("alone")))
+
+    lines = F.transform(F.split("text", "\n"), words_of)
+    pieces = docs.select("doc_id", F.filter(F.flatten(F.transform(lines, cut)), lambda x: F.size(x["alone"]) > 0).alias("all"))
+    # No piece is empty, so the next REACH pieces hold all words that are needed.
+    joined = F.transform("all", lambda x, k: F.struct(x["line"].alias("line"), x["alone"].alias("alone"), F.slice(
+        F.flatten(F.slice("all", k + 1, REACH + 1)["alone"]), 1, F.size(x["alone"]) + REACH).alias("joined")))
+    return pieces.select("doc_id", F.posexplode(joined).alias("piece", "x")).select("doc_id", "piece", "x.*")
+
+
+def train(docs: DataFrame, least_share: float, max_passages: int = 4000, false_rate: float = 0.01) -> tuple[PipelineModel, float]:
+    """Fit on the templates, alone and joined to ordinary passages, against at most ``max_passages`` of ``docs``.
+
+    Passages that hold a template are no examples of the unknown class.
+    Returns the model and the weight that only ``false_rate`` of the unknown
+    passages kept out of the fit reach for any family.
     """
-    spark = lines.sparkSession
-    grams = ngrams(words_of(F.col("text"))).alias("grams")
-    plain = lines.select("text").orderBy(F.xxhash64("text"), "text").limit(max_lines)
-    plain = plain.filter(most_held(words_of(F.col("text"))) < least_share).select(
-        "text", grams, F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)).alias("part")).persist()
+    spark = docs.sparkSession
+    few = F.broadcast(first_by_hash(docs.select("doc_id").filter("doc_id IS NOT NULL"), max_passages).distinct())
+    plain = passages(docs.join(few, "doc_id")).orderBy(F.xxhash64("doc_id", "piece"), "doc_id", "piece").limit(max_passages)
+    plain = plain.select(F.concat_ws(" ", "joined").alias("text"), ngrams(F.col("joined")).alias("grams"),
+                         F.pmod(F.xxhash64("doc_id", "piece", F.lit(1)), F.lit(4)).alias("part"))
+    plain = plain.filter(F.size(held_templates(F.col("grams"), least_share)) == 0).persist()
     beside = [r["text"][:200] for r in plain.filter("part > 0").limit(8).collect()] + DECOYS
-    notices = _templates(spark).withColumn("beside", F.explode(F.array(F.lit(""), *map(F.lit, beside)))).select(
-        F.concat_ws(" ", "template", "beside").alias("text"), "family")
+    notices = spark.createDataFrame([(f"{text} {other}", family) for family, texts in TEMPLATES.items() for text in texts
+                                     for other in ["", *beside]], "text string, family string")
     decoys = spark.createDataFrame([(x, UNKNOWN) for x in DECOYS * 10], "text string, family string")
-    known = notices.unionByName(decoys).select(grams, "family").coalesce(1)
+    known = notices.unionByName(decoys).select(ngrams(words_of(F.col("text"))).alias("grams"), "family").coalesce(1)
     rows = known.unionByName(plain.filter("part > 0").select("grams", F.lit(UNKNOWN).alias("family"))).coalesce(1).persist()
     vectors = CountVectorizer(inputCol="grams", outputCol="features", minDF=2.0, binary=True).fit(known)
     model = Pipeline(stages=[
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"), vectors,
         LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial")]).fit(rows)
-    reached = classify(plain.filter("part = 0"), model).agg(F.percentile("probability", 1 - false_rate)).first()[0]
+    reached = weigh(plain.filter("part = 0"), model).select(F.array_max(F.map_values("weights")).alias("most"))
+    reached = reached.agg(F.percentile("most", 1 - false_rate)).first()[0]
     plain.unpersist()
     rows.unpersist()
     return model, max(0.5, reached or 0.0)
 
 
-def classify(paragraphs: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the likeliest licence ``family`` of each paragraph's ``grams`` and its ``probability``."""
+def weigh(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``weights``: by licence family, its probability for the row's ``grams`` if only ``unknown`` were the alternative."""
     names = model.stages[0].labels
-    scored = model.transform(paragraphs.withColumn("family", F.lit(UNKNOWN)))
-    chances = vector_to_array("probability")
-    options = F.array(*[F.struct(chances[k].alias("p"), F.lit(n).alias("n")) for k, n in enumerate(names) if n != UNKNOWN])
-    return scored.withColumn("best", F.array_max(options)).select(
-        *paragraphs.columns, F.col("best.n").alias("family"), F.col("best.p").alias("probability"))
+    scored = model.transform(rows.withColumn("family", F.lit(UNKNOWN))).withColumn("chances", vector_to_array("probability"))
+    chance = {n: F.col("chances")[k] for k, n in enumerate(names)}
+    return scored.select(*rows.columns, F.create_map(*[x for n in names if n != UNKNOWN for x in (
+        F.lit(n), chance[n] / (chance[n] + chance[UNKNOWN]))]).alias("weights"))
 
 
 def find_notices(docs: DataFrame, least_share: float = 0.75) -> DataFrame:
     """Licence notices in ``docs`` (doc_id, text): doc_id, line (from 0), family, probability and the closest template.
 
-    A document without a notice, with a null or an empty text gives no row.
+    The line of a wrapped notice is the last one from which it can still be
+    confirmed; if another of the same family follows within ``REACH`` words,
+    both count as one.  A document without a notice, with a null or an empty
+    text gives no row.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    telling = "|".join(re.escape(w) for w in telling_words(least_share))
-    likely = lines.filter(F.lower("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{telling})(?![\p{{L}}\p{{N}}])"))
-    worded = lines.filter(F.length(F.trim("text")) > 0)
-    model, least = train(worded, least_share)
-    scored = classify(likely.withColumn("words", words_of(F.col("text"))).withColumn("grams", ngrams(F.col("words"))), model)
-    templates = _templates(docs.sparkSession).withColumn("wanted", F.array_distinct(words_of(F.col("template"))))
-    share = F.size(F.array_intersect("wanted", "words")) / F.size("wanted")
-    return (scored.filter(F.col("probability") >= least).join(F.broadcast(templates), "family").withColumn("share", share)
-            .filter(F.col("share") >= least_share).groupBy("doc_id", "line", "family")
-            .agg(F.max("probability").alias("probability"), F.max_by("template", F.struct("share", "template")).alias("template")))
+    docs = docs.select("doc_id", "text")
+    model, least = train(docs, least_share)
+    read = passages(docs.filter(names_a_family(F.col("text")))).select("doc_id", "piece", "line", F.explode(F.array(
+        F.struct(F.lit(True).alias("alone"), ngrams(F.col("alone")).alias("grams")),
+        F.struct(F.lit(False).alias("alone"), ngrams(F.col("joined")).alias("grams")))).alias("x")).select("*", "x.*").drop("x")
+    read = read.withColumn("held", held_templates(F.col("grams"), least_share))
+    found = weigh(read.filter(F.size("held") > 0), model).select("*", F.explode("held").alias("one")).select(
+        "doc_id", "piece", "line", "alone", "one.*", F.col("weights")[F.col("one.family")].alias("probability"))
+    found = found.filter(F.col("probability") >= least).groupBy("doc_id", "piece", "line", "family").agg(
+        F.max("alone").alias("alone"), F.max("probability").alias("probability"),
+        F.max_by("template", F.struct("alone", "template")).alias("template"))
+    # What is found only with the next words is told by the last piece that has it.
+    following = F.lead("piece").over(Window.partitionBy("doc_id", "family").orderBy("piece"))
+    return found.withColumn("following", following).filter(
+        F.col("alone") | F.col("following").isNull() | (F.col("following") > F.col("piece") + 1)).select(
+        "doc_id", "line", "family", "probability", "template")
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,30 @@ def test_licences_are_told_apart(spark):
     table = spark.createDataFrame(rows + [(100 + k, prose(k, 30)) for k in range(60)], "doc_id bigint, text string")
     assert {r.doc_id: r.family for r in licence_scan.find_notices(table).collect()} == {
         0: "apache-2.0", 1: "mit", 2: "proprietary"}
+
+
+HEADERS = {
+    "gpl-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "lgpl-3.0": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 3 of the License, or (at your option) any later version.""",
+    "mpl-2.0": """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
+
+
+def test_wrapped_and_joint_licences_are_found(spark):
+    both = "Licensed under either of Apache License, Version 2.0 or MIT license"
+    texts = [*(f"{prose(k, 12)}\n{x}\n{prose(k + 50, 12)}" for k, x in enumerate(HEADERS.values())), both,
+             f"{prose(7, 300)} {both} {prose(8, 500)} All rights reserved. {prose(9, 90)}",
+             "\n".join("Released under the MIT License".split()), "All rights reserved.\nAll rights reserved."]
+    rows = [*enumerate(texts), *((100 + k, prose(k, 30)) for k in range(60))]
+    found = licence_scan.find_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [
+        (0, 2, "gpl-3.0"), (1, 2, "lgpl-3.0"), (2, 1, "mpl-2.0"), (3, 0, "apache-2.0"), (3, 0, "mit"), (4, 0, "apache-2.0"),
+        (4, 0, "mit"), (4, 0, "proprietary"), (5, 1, "mit"), (6, 0, "proprietary"), (6, 1, "proprietary")]
