@@ -39,10 +39,17 @@ def balance(cells: DataFrame, targets: dict[str, dict[int, float]], tolerance: f
 
     ``cells`` has ``words`` and, for each key of ``targets``, an integer
     column with the group each cell belongs to; all groups need a positive
-    target.  The equation has one row per target, a few thousand at most.
-    Targets that contradict each other raise an error.
+    target.  With one kind of target each group is solved by itself.  With
+    several the equation has one row per target, a few thousand at most, and
+    targets that contradict each other raise an error.
     """
     spark = cells.sparkSession
+    if len(targets) == 1 and all(targets.values()):
+        (column, groups), = targets.items()
+        table = spark.createDataFrame([(g, float(t)) for g, t in groups.items()], f"{column} int, _target double")
+        sums = cells.groupBy(column).agg(F.sum("words").alias("_words"))
+        return (cells.join(sums, column).join(table, column).withColumn("rate", F.col("_target") / F.col("_words"))
+                .drop("_target", "_words"))
     names = [(column, group) for column, groups in targets.items() for group in sorted(groups)]
     place = {name: k for k, name in enumerate(names)}
     wanted = np.array([targets[c][g] for c, g in names])

@@ -122,6 +122,13 @@ def test_balance_meets_two_kinds_of_targets(spark):
     assert abs(sum(r.words * r.rate for r in rows if r.b == 1) - 50) < 1e-5
 
 
+def test_balance_solves_many_groups_of_one_kind(spark):
+    n = 200_000
+    cells = spark.range(n).selectExpr("cast(id AS int) AS a", "cast(id % 9 + 1 AS double) AS words")
+    rates = source_mix.balance(cells, {"a": {k: 2.0 * (k % 9 + 1) for k in range(n)}})
+    assert rates.filter("abs(rate - 2) < 1e-9").count() == n
+
+
 def test_quality_learns_from_trusted_texts_alone(spark):
     rows = [(k, prose(k, 60) if k % 3 else " | ".join(prose(k, 60).upper().split()), "x") for k in range(600)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, score string")
