@@ -120,7 +120,7 @@ def ruled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass all rules."""
-    marked = docs.withColumn("_row", F.struct(*docs.columns))
-    model = train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    """The documents that pass all rules, which are learnt from the whole table ``documents``, bad texts included."""
+    marked = docs.select(F.struct(*docs.columns).alias("_row"))
+    model = train(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
     return apply_rules(marked, model, ["_row"]).filter("kept").select("_row.*")

@@ -26,6 +26,8 @@ from hazardlens.session import ship_package
 CHARS, WORDS, PAIRS = 2048, 1024, 1024
 BUCKETS = CHARS + WORDS + PAIRS
 SIZE = BUCKETS + 3
+#: Bytes of text to describe at once; the arrays at work take many times as much in each task.
+SLICE_BYTES = 4 << 20
 #: By kind of n-gram, the number of occurrences at which a frequency is damped by half.
 DAMPING = (100, 20, 20)
 #: Least spread of a feature, which keeps rare buckets from getting large weights.
@@ -92,20 +94,28 @@ def from_texts(docs: DataFrame, keep: list[str], compute, schema: str) -> DataFr
     """The columns ``keep`` of ``docs`` and those that ``compute`` makes from an Arrow array of their texts.
 
     ``schema`` names the new columns, which replace any of the same name.
-    Every row stays, one by one, with its extra columns.
+    Every row stays, one by one, with its extra columns.  The texts are the
+    column ``text``, or the field of that name where ``docs`` is only a column
+    ``_row`` of whole rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
     added = spark.createDataFrame([], schema).schema
     keep = [c for c in keep if c not in added.names]
 
+    inside = docs.columns == ["_row"]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "_text"):
-                made = compute(part.column("_text"))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, made)], [*keep, *added.names])
-
-    source = docs.select(*keep, F.col("text").alias("_text"))
+            texts = batch.column("_row").field("text") if inside else batch.column("_text")
+            first = 0
+            for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), max_bytes=SLICE_BYTES):
+                made = compute(part.column("text"))
+                own = [batch.column(c).slice(first, part.num_rows) for c in keep]
+                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, made)], [*keep, *added.names])
+                first += part.num_rows
+
+    source = docs if inside else docs.select(*keep, F.col("text").alias("_text"))
     return source.mapInArrow(rows, StructType([source.schema[c] for c in keep] + added.fields))
 
 
@@ -126,11 +136,13 @@ def sample_features(docs: DataFrame, ids: DataFrame, extra: str) -> tuple[np.nda
                                                       few.column("value")], ["x", "value"])
 
     found = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-             .select("text", F.col(extra).cast("int").alias("value")).mapInArrow(rows, "x binary, value int").collect())
-    x = np.empty((len(found), SIZE), np.float32)
-    for k, row in enumerate(found):
-        x[k] = np.frombuffer(row.x, np.float16)
-    return x, np.array([r.value for r in found], np.int64)
+             .select("text", F.col(extra).cast("int").alias("value")).mapInArrow(rows, "x binary, value int").toArrow())
+    x, first = np.empty((found.num_rows, SIZE), np.float32), 0
+    for part in found.column("x").chunks:
+        for k, row in enumerate(part, first):
+            x[k] = np.frombuffer(row.as_buffer(), np.float16)
+        first += len(part)
+    return x, found.column("value").to_numpy().astype(np.int64)
 
 
 def first_by_hash(rows: DataFrame, n: int) -> DataFrame:
@@ -141,10 +153,13 @@ def first_by_hash(rows: DataFrame, n: int) -> DataFrame:
 def descend(x: np.ndarray, gradient, penalty: float, steps: int = 300, rate: float = 0.05) -> tuple[np.ndarray, float]:
     """Weights and intercept that minimise a loss over standardised columns by Adam, returned for the raw columns.
 
-    ``gradient`` maps the current scores of all rows to the loss's derivative by each score.
+    ``gradient`` maps the current scores of all rows to the loss's derivative
+    by each score.  The table ``x`` is standardised in place, so that the
+    driver holds it only once.
     """
-    mean, spread = x.mean(axis=0), x.std(axis=0) + FLOOR
-    x = x - mean
+    mean = x.mean(axis=0)
+    x -= mean
+    spread = np.sqrt(np.einsum("ij,ij->j", x, x) / max(len(x), 1)) + FLOOR
     x /= spread
     w = np.zeros(x.shape[1] + 1, np.float32)
     first, second = np.zeros_like(w), np.zeros_like(w)
