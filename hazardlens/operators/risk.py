@@ -141,7 +141,8 @@ def score_components(df: DataFrame, horizon: Column | None = None) -> DataFrame:
 
 
 def decayed_signal(events: DataFrame, as_of: Column, window_days: int = DISASTER_WINDOW_DAYS,
-                   decay_days: float = DECAY_DAYS, types: list[str] | None = None) -> DataFrame:
+                   decay_days: float = DECAY_DAYS, types: list[str] | None = None,
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """Recency-weighted severity per county and disaster type.
 
     ``events`` are normalised events (see ``sources.curate.disaster_events``).
@@ -149,6 +150,7 @@ def decayed_signal(events: DataFrame, as_of: Column, window_days: int = DISASTER
     count (later events get full weight), each weighted by
     ``exp(-max(days_ago, 0) / decay_days)``; the signal is
     ``min(1, sum(w * severity / 5) / max(1, 0.75 * sum(w)))`` to 3 decimals.
+    ``by`` names further columns to keep apart, such as a run date.
     """
     types = types or DISASTER_TYPES
     recent = (events
@@ -156,52 +158,54 @@ def decayed_signal(events: DataFrame, as_of: Column, window_days: int = DISASTER
                       & (F.col("event_date") >= F.date_sub(as_of, window_days)))
               .withColumn("_w", F.exp(-F.greatest(F.datediff(as_of, F.col("event_date")), F.lit(0))
                                       / F.lit(decay_days))))
-    return (recent.groupBy("location_key", "disaster_type")
+    return (recent.groupBy(*by, "location_key", "disaster_type")
             .agg(F.sum(F.col("_w") * F.col("severity_score") / 5.0).alias("_num"),
                  F.sum("_w").alias("_den"))
-            .select("location_key", "disaster_type",
+            .select(*by, "location_key", "disaster_type",
                     round_half_up(F.least(F.lit(1.0), F.col("_num") / F.greatest(F.lit(1.0), F.col("_den") * 0.75)),
                                   3).alias("signal")))
 
 
-def _share_of_max(df: DataFrame, col: str, zero_max_divisor: bool) -> Column:
-    """``col`` over its maximum across rows, via a scalar subquery (no global window)."""
-    top = df.agg(F.max(col)).scalar()
+def _share_of_max(df: DataFrame, col: str, zero_max_divisor: bool, by: tuple[str, ...] = ()) -> Column:
+    """``col`` over its maximum across rows (with equal ``by``), via a scalar subquery where there is no ``by``."""
+    top = F.max(col).over(Window.partitionBy(*by)) if by else df.agg(F.max(col)).scalar()
     if zero_max_divisor:
         return F.col(col) / F.when(top > 0, top).otherwise(F.lit(1.0))
     return F.when(top > 0, F.col(col) / top).otherwise(F.lit(0.0))
 
 
 def location_metrics(recent_climate: DataFrame, recent_health: DataFrame, signals: DataFrame,
-                     profiles: DataFrame) -> DataFrame:
+                     profiles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per profile: recent climate means and seven normalised hazard signals.
 
     ``recent_climate`` and ``recent_health`` are daily rows already limited to
     the recent window; ``signals`` comes from ``decayed_signal``.  Climate
     means round to 2 decimals and fall back to the profile defaults; signals
-    round to 3 decimals and are 0 when absent.
+    round to 3 decimals and are 0 when absent.  With ``by``, all four tables
+    hold these columns, and each of their values gets metrics of its own.
     """
+    keys = [*by, "location_key"]
     measures = ["temperature", "humidity", "precipitation", "wind_speed"]
-    climate_means = recent_climate.groupBy("location_key").agg(*[F.avg(m).alias(f"_{m}") for m in measures])
+    climate_means = recent_climate.groupBy(*keys).agg(*[F.avg(m).alias(f"_{m}") for m in measures])
     climate_means = climate_means.withColumn(
-        "rainfall_signal", _share_of_max(climate_means, "_precipitation", zero_max_divisor=False))
-    health_means = recent_health.groupBy("location_key").agg(
+        "rainfall_signal", _share_of_max(climate_means, "_precipitation", zero_max_divisor=False, by=by))
+    health_means = recent_health.groupBy(*keys).agg(
         *[F.avg(f"{d}_cases").alias(f"_{d}") for d in ["malaria", "cholera", "dengue"]])
     health_means = health_means.select(
-        "location_key",
-        *[_share_of_max(health_means, f"_{d}", zero_max_divisor=True).alias(f"{d}_signal")
+        *keys,
+        *[_share_of_max(health_means, f"_{d}", zero_max_divisor=True, by=by).alias(f"{d}_signal")
           for d in ["malaria", "cholera", "dengue"]])
-    disaster_wide = signals.groupBy("location_key").agg(
+    disaster_wide = signals.groupBy(*keys).agg(
         *[F.max(F.when(F.col("disaster_type") == t, F.col("signal"))).alias(f"{t}_signal")
           for t in DISASTER_TYPES])
-    out = (profiles.select("location_key", *[f"default_{m}" for m in measures])
-           .join(climate_means, "location_key", "left")
-           .join(health_means, "location_key", "left")
-           .join(disaster_wide, "location_key", "left"))
+    out = (profiles.select(*keys, *[f"default_{m}" for m in measures])
+           .join(climate_means, keys, "left")
+           .join(health_means, keys, "left")
+           .join(disaster_wide, keys, "left"))
     signal_cols = ["malaria_signal", "cholera_signal", "dengue_signal", "rainfall_signal",
                    "flood_signal", "drought_signal", "heatwave_signal"]
     return out.select(
-        "location_key",
+        *keys,
         *[F.coalesce(round_half_up(f"_{m}", 2), F.col(f"default_{m}")).alias(m) for m in measures],
         *[F.coalesce(round_half_up(s, 3), F.lit(0.0)).alias(s) for s in signal_cols])
 
@@ -232,8 +236,9 @@ def hazard_context(metrics: DataFrame) -> DataFrame:
     return metrics.select("*", F.inline(rows))
 
 
-def risk_matrix(metrics: DataFrame, profiles: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
-    """Score every county of ``metrics`` for every hazard from observed signals."""
+def risk_matrix(metrics: DataFrame, profiles: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS,
+                by: tuple[str, ...] = ()) -> DataFrame:
+    """Score every county of ``metrics`` for every hazard from observed signals, keeping the columns ``by``."""
     with_profile = metrics.join(profiles.select(
         "location_key", "climate_region", "county_label", "lat", "lng",
         *[f"bias_{x}" for x in HAZARDS]), "location_key", "inner")
@@ -245,7 +250,7 @@ def risk_matrix(metrics: DataFrame, profiles: DataFrame, horizon_days: int = DEF
                 "region_label": F.concat(F.col("climate_region"), F.lit(" ("), F.col("county_label"), F.lit(")")),
             }))
     scored = score_components(rows, F.lit(horizon_days))
-    return scored.select("location_key", "hazard", "region_label", "lat", "lng", "bias", "climate",
+    return scored.select(*by, "location_key", "hazard", "region_label", "lat", "lng", "bias", "climate",
                          "history", "hazard_signal", "score", "risk_level", "confidence", "drivers",
                          F.lit(horizon_days).cast("int").alias("forecast_horizon_days"))
 

@@ -40,9 +40,9 @@ def latest_station_readings(readings: DataFrame, payload: list[str] | None = Non
     return latest.select("station_id", "obs_date", *[f"r.{c}" for c in payload])
 
 
-def station_days_to_daily(station_days: DataFrame) -> DataFrame:
-    """Average kept station readings into one row per county and day."""
-    return (station_days.groupBy("location_key", F.col("obs_date").alias("date"))
+def station_days_to_daily(station_days: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Average kept station readings into one row per county and day, separately for each value of the columns ``by``."""
+    return (station_days.groupBy(*by, "location_key", F.col("obs_date").alias("date"))
             .agg(*[F.avg(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("n_stations")))
 
 
@@ -66,14 +66,17 @@ def daily_health(case_reports: DataFrame) -> DataFrame:
     are dropped.  ``cases`` sums every disease; the four named diseases get
     their own columns; facilities of the same county, day and disease add up.
     """
-    records = (case_reports.dropDuplicates(["record_id"])
-               .filter(F.col("cases") >= 0)
-               .withColumn("disease", normalise_disease("disease")))
+    return records_to_daily(case_reports.dropDuplicates(["record_id"]))
+
+
+def records_to_daily(records: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``daily_health`` of records without re-sends, separately for each value of the columns ``by``."""
+    records = records.filter(F.col("cases") >= 0).withColumn("disease", normalise_disease("disease"))
     per_disease = {
         f"{d}_cases": F.sum(F.when(F.col("disease") == d, F.col("cases")).otherwise(F.lit(0)))
         for d in DISEASE_COLUMNS
     }
-    return (records.groupBy("location_key", F.col("report_date").alias("date"))
+    return (records.groupBy(*by, "location_key", F.col("report_date").alias("date"))
             .agg(F.sum("cases").alias("cases"),
                  F.coalesce(F.sum("deaths"), F.lit(0)).alias("deaths"),
                  F.coalesce(F.sum("hospitalizations"), F.lit(0)).alias("hospitalizations"),
