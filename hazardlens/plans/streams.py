@@ -23,6 +23,12 @@ def stream_report_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.status_result(spark, accepted, folders)
 
 
+def stream_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    folders = jobs.StreamFolders(run_folder(spark, "risk-matrix"))
+    jobs.risk_matrix(spark, data_dir, folders)
+    return jobs.matrix_result(spark, folders)
+
+
 def stream_daily_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = jobs.StreamFolders(run_folder(spark, "daily-climate"))
     jobs.daily_climate(spark, data_dir, folders)
