@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from hazardlens.operators.ordering import with_global_rank
+from hazardlens.operators.profile import quartiles
 
 
 def outbreak_labels(df: DataFrame, target: str, split_col: str = "split", fit_split: str = "train") -> DataFrame:
     """label = 1 when ``target`` is strictly above the median of the ``fit_split`` rows (NULL gives 0)."""
-    median = df.filter(F.col(split_col) == fit_split).agg(F.median(F.col(target).cast("double"))).scalar()
+    median = quartiles(df.filter(F.col(split_col) == fit_split), [target]).agg(F.max("p50")).scalar()
     return df.withColumn("label", F.coalesce((F.col(target) > median).cast("int"), F.lit(0)))
 
 
