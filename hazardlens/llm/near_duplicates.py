@@ -204,6 +204,16 @@ def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` without the near copies of a document with a smaller id."""
-    extra = near_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of rows that repeat an id one stays.  Rows without an id are told apart by
+    their text and come after all others.
+    """
+    # Ids of the corpus stay below those made from a text.
+    by_text = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61))
+    named = docs.withColumn("_near_id", F.coalesce(F.col("doc_id").cast("bigint"), by_text))
+    groups = stored(near_duplicates(named.select(F.col("_near_id").alias("doc_id"), "text")), "near-groups")
+    kept = named.join(groups.filter("NOT kept").select(F.col("doc_id").alias("_near_id")), "_near_id", "left_anti")
+    repeated = groups.groupBy(F.col("doc_id").alias("_near_id")).count().filter("count > 1").select("_near_id")
+    once = kept.join(repeated, "_near_id", "left_anti")
+    return once.unionByName(kept.join(repeated, "_near_id", "left_semi").dropDuplicates(["_near_id"])).select(*docs.columns)

@@ -3,8 +3,11 @@
 Among all document rates that meet the word targets, the chosen ones stay as
 close as possible to one, measured by relative entropy over words.  They have
 the form ``exp(sum of the document's multipliers)``, and Newton's method finds
-the multipliers: Spark sums words and rates over the corpus in each iteration,
-the driver solves one small equation per target.  Rates are then rounded to
+the multipliers.  Where each document has one target, that of its source, the
+multipliers do not depend on one another, and Spark takes the Newton steps of
+all sources side by side.  Where targets overlap, Spark sums words and rates
+over the corpus in each iteration and the driver solves one small equation per
+target.  Rates are then rounded to
 copies so that what one document takes too much, smaller ones take less.
 """
 
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hazardlens.llm.arrays import WORD
 from hazardlens.llm.files import stored
+from hazardlens.operators.ordering import with_global_rank
 from hazardlens.session import ship_package
 
 
@@ -33,6 +37,34 @@ def share_out(sizes: np.ndarray, weights: np.ndarray, total: float, most: float)
     return out
 
 
+def share_out_rows(sources: DataFrame, total: float, most: float) -> DataFrame:
+    """Add ``target`` to ``sources`` (size, weight) as ``share_out`` would, for any number of rows.
+
+    All sources that stay below their limit get the same part per weight.  It
+    grows as others reach their limit, until no more do.
+    """
+    limit, part, reached = most * F.col("size"), 0.0, -1
+    while True:
+        over = limit <= part * F.col("weight")
+        row = sources.agg(F.count_if(over).alias("n"), F.sum(F.when(over, limit).otherwise(0.0)).alias("full"),
+                          F.sum(F.when(over, 0.0).otherwise(F.col("weight"))).alias("weight")).first()
+        if row.n == reached or not row.weight:
+            return sources.withColumn("target", F.least(limit, part * F.col("weight")) if row.weight else limit)
+        reached, part = row.n, (total - row.full) / row.weight
+
+
+def newton_rates(groups: DataFrame, iterations: int = 60) -> DataFrame:
+    """Add ``rate`` to ``groups`` (words, target), the exponential of the multiplier that meets the target.
+
+    The slope of ``words * exp(m)`` is its own value, so a Newton step is one
+    less the target's part of it.  No step is longer than one.
+    """
+    step = lambda m: 1 - F.col("target") / (F.col("words") * F.exp(m))
+    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), F.lit(0.0),
+                             lambda m, _: m - F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step(m))))
+    return groups.withColumn("rate", F.exp(multiplier))
+
+
 def balance(cells: DataFrame, targets: dict[str, dict[int, float]], tolerance: float = 1e-9,
             iterations: int = 60) -> DataFrame:
     """Add ``rate`` to ``cells`` so that ``words * rate`` sums to every target.
@@ -46,10 +78,9 @@ def balance(cells: DataFrame, targets: dict[str, dict[int, float]], tolerance: f
     spark = cells.sparkSession
     if len(targets) == 1 and all(targets.values()):
         (column, groups), = targets.items()
-        table = spark.createDataFrame([(g, float(t)) for g, t in groups.items()], f"{column} int, _target double")
-        sums = cells.groupBy(column).agg(F.sum("words").alias("_words"))
-        return (cells.join(sums, column).join(table, column).withColumn("rate", F.col("_target") / F.col("_words"))
-                .drop("_target", "_words"))
+        table = spark.createDataFrame([(g, float(t)) for g, t in groups.items()], f"{column} int, target double")
+        sums = cells.groupBy(column).agg(F.sum("words").alias("words"))
+        return cells.join(newton_rates(sums.join(table, column)).select(column, "rate"), column)
     names = [(column, group) for column, groups in targets.items() for group in sorted(groups)]
     place = {name: k for k, name in enumerate(names)}
     wanted = np.array([targets[c][g] for c, g in names])
@@ -94,8 +125,7 @@ def _copies(group: pd.DataFrame) -> pd.DataFrame:
     return group.assign(copies=out)[["position", "size", "n", "copies"]]
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, max_sources: int = 100_000,
-                slots: int = 1024) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, slots: int = 1024) -> DataFrame:
     """How often the mix takes each document of ``docs`` (doc_id, text, source), as ``copies``, with the sizes behind it.
 
     The mix is as large as all documents together.  Sources in code point
@@ -108,22 +138,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     ship_package(spark)
     sized = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                                .cast("bigint").alias("size")), "sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.asc_nulls_last("source")).limit(
-        max_sources + 1).collect()
-    if len(totals) > max_sources:
-        raise ValueError(f"more than {max_sources} sources")
-    sizes = np.array([r["size"] for r in totals], float)
-    target = share_out(sizes, np.resize(np.array(weights, float), len(sizes)), sizes.sum(), most)
-    sources = spark.createDataFrame(
-        [(k, r["source"], r["size"], float(t)) for k, (r, t) in enumerate(zip(totals, target))],
-        "position int, name string, source_size bigint, target double")
+    totals = with_global_rank(sized.groupBy("source").agg(F.sum("size").alias("size")), [F.asc_nulls_last("source")])
+    turn = F.get(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("rank") - 1) % len(weights)).cast("int"))
+    totals = stored(totals.withColumn("weight", F.when(F.col("size") > 0, turn).otherwise(0.0)), "sources")
+    target = share_out_rows(totals, float(totals.agg(F.sum("size")).first()[0] or 0), most)
+    sources = stored(target.select(F.col("rank").cast("int").alias("position"), F.col("source").alias("name"),
+                                   F.col("size").alias("source_size"), "target"), "targets")
     placed = (sized.join(sources.select("position", "name"), F.col("source").eqNullSafe(F.col("name")))
               .select("doc_id", "position", "size", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")))
 
     counts = stored(placed.groupBy("position", "size", "slot").agg(F.count(F.lit(1)).alias("in_slot")), "size-counts")
     classes = counts.groupBy("position", "size").agg(F.sum("in_slot").alias("n"))
-    rates = balance(classes.groupBy("position").agg(F.sum(F.col("size") * F.col("n")).alias("words"))
-                    .filter("words > 0"), {"position": {k: t for k, t in enumerate(target) if t > 0}})
+    rates = newton_rates(sources.filter("source_size > 0").withColumn("words", F.col("source_size")))
     rounded = (classes.join(rates.select("position", "rate"), "position", "left").fillna(1.0, "rate")
                .groupBy("position").applyInPandas(_copies, "position int, size bigint, n bigint, copies bigint"))
     # Of the copies that are left after an equal number for all, each slot gets its share, then each document one or none.

@@ -136,15 +136,16 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, block_rows: int = 819
     Returns vec_id, n_links, component_id (the smallest vec_id reachable) and
     kept (whether that is the vector itself).  Rows without an id or a label, and
     vectors that are null, all zero, or hold a null or a number that is not
-    finite, link with nothing; so do vectors of different lengths.  Ids are
-    unique.  The number of blocks of a label follows from its count, so a
+    finite, link with nothing; so do vectors of different lengths.  Rows
+    that repeat an id repeat its vector and label; they are one vector, and each
+    of them reports its links.  The number of blocks of a label follows from its count, so a
     label of any size is spread over tasks of bounded size.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.coalesce(
         F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
-    valid = rows.filter(usable).withColumn("size", F.size("v"))
+    valid = rows.filter(usable).dropDuplicates(["vec_id"]).withColumn("size", F.size("v"))
     blocks = valid.groupBy("label", "size").agg(F.ceil(F.count("vec_id") / block_rows).cast("int").alias("blocks"))
     # The row of block k goes to every pair of blocks that k is part of.
     dealt = (valid.join(blocks, ["label", "size"]).withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))

@@ -72,11 +72,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     Of pages with equal html, null counting as empty, the one with the largest
     id is stored as a response and the others as revisits of it.  ``date`` is
-    the capture time of all records.  Rows that repeat a page_id repeat its
-    html and are each stored.  Archives of tasks that had to run again are
+    the capture time of all records.  A page without an id is left out.  Rows
+    that repeat a page_id repeat its html and are each stored.  Archives of tasks that had to run again are
     not listed.
     """
     ship_package(pages.sparkSession)
+    pages = pages.filter("page_id IS NOT NULL")
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select(index_key(F.col("url")).alias("key"), "page_id", "url", html.alias("text"), F.sha1(html).alias("sha1"))
     # Narrow rows say which page each one refers to; sorting puts them just before the pages, so only one shuffle moves html.
@@ -186,7 +187,7 @@ def read_captures(wanted: DataFrame, folder: str, archives: DataFrame) -> DataFr
                                     payload if refers == "" else None))
             yield pa.RecordBatch.from_pylist([dict(zip(CAPTURE.names, x)) for x in out], CAPTURE)
 
-    asked = wanted.select(index_key(F.col("url")).alias("key"), "page_id")
+    asked = wanted.filter("page_id IS NOT NULL").select(index_key(F.col("url")).alias("key"), "page_id")
     return asked.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(
         read, "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, "
               "payload binary")

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hazardlens.llm import (chunk_encoding, licence_scan, near_duplicates, quality_classifier, quality_rules, source_mix,
@@ -181,3 +182,35 @@ def test_wrapped_and_joint_licences_are_found(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [
         (0, 2, "gpl-3.0"), (1, 2, "lgpl-3.0"), (2, 1, "mpl-2.0"), (3, 0, "apache-2.0"), (3, 0, "mit"), (4, 0, "apache-2.0"),
         (4, 0, "mit"), (4, 0, "proprietary"), (5, 1, "mit"), (6, 0, "proprietary"), (6, 1, "proprietary")]
+
+
+def test_any_number_of_sources_share_the_mix(spark):
+    rng = random.Random(4)
+    sizes = [rng.choice([0, 3, 50, 400, 90_000]) for _ in range(300)]
+    weights = np.resize(np.array([5.0, 2.0, 1.0]), len(sizes)) * (np.array(sizes) > 0)
+    table = spark.createDataFrame(list(zip(range(300), sizes, weights.tolist())), "k int, size bigint, weight double")
+    found = {r.k: r for r in source_mix.newton_rates(source_mix.share_out_rows(table, float(sum(sizes)), 3).withColumn(
+        "words", F.greatest("size", F.lit(1)))).collect()}
+    expected = source_mix.share_out(np.array(sizes, float), weights, float(sum(sizes)), 3)
+    assert np.allclose([found[k].target for k in range(300)], expected)
+    assert all(abs(r.rate * r.size - r.target) < 1e-6 for r in found.values() if r.size)
+
+
+def test_one_document_of_each_group_stays(spark):
+    text, other = prose(50, 60), prose(51, 60)
+    rows = [(4, text, "a"), (4, text, "a"), (9, text + " end", "b"), (None, text, "c"), (None, other, "d"), (None, other, "d"),
+            (5, None, "e"), (6, "", "f"), (7, "short", "g")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, n_shingles string")
+    kept = near_duplicates.keep_one_of_each(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(r.n_shingles for r in kept.collect()) == ["a", "d", "e", "f", "g"]
+
+
+def test_pages_without_an_id_and_repeated_vectors(spark):
+    pages = spark.createDataFrame([(None, "http://a.org", "x"), (1, "http://a.org", "x")], "page_id bigint, url string, html string")
+    folder = run_folder(spark, "test-archives")
+    found = web_archive.read_captures(pages, folder, web_archive.write_archives(pages, folder)).collect()
+    assert [(r.page_id, r.record_type) for r in found] == [(1, "response")]
+    rows = [(0, [1.0, 0.0], 1), (0, [1.0, 0.0], 1), (1, [1.0, 0.0], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    assert sorted((r.vec_id, r.n_links) for r in vector_links.link_vectors(vectors).collect()) == [(0, 1), (0, 1), (1, 1)]
