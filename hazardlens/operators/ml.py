@@ -258,23 +258,36 @@ def mlp_gradients(arrays, x: np.ndarray, y: np.ndarray):
     return loss, grads
 
 
-def _adam_epochs(params: MLPParams, x, y, epochs: int, lr: float, batch: int, seed: int) -> np.ndarray:
-    flat = params.flat.copy()
-    m = np.zeros_like(flat)
-    v = np.zeros_like(flat)
-    b1, b2, eps, t = 0.9, 0.999, 1e-8, 0
-    rng = np.random.default_rng(seed)
-    for _ in range(epochs):
-        order = rng.permutation(len(y))
-        for start in range(0, len(y), batch):
-            idx = order[start:start + batch]
-            _, grads = mlp_gradients(params.unpack(flat), x[idx], y[idx])
-            g = np.concatenate([gi.ravel() for gi in grads])
-            t += 1
-            m = b1 * m + (1 - b1) * g
-            v = b2 * v + (1 - b2) * g * g
-            flat -= lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
-    return flat
+def minimise(evaluate, start: np.ndarray, max_steps: int, memory: int = 10):
+    """Limited-memory BFGS: yield (point, what ``evaluate`` says of it) after each step that lowers the loss.
+
+    ``evaluate`` takes a point and returns its loss, its gradient and anything
+    else the caller wants back.  A step is halved until the loss falls enough.
+    """
+    point, past = start, []
+    seen = evaluate(point)
+    for _ in range(max_steps):
+        loss, slope = seen[:2]
+        way, weights = slope.copy(), []
+        for s, y in reversed(past):
+            weights.append((s @ way) / (s @ y))
+            way -= weights[-1] * y
+        way *= (past[-1][0] @ past[-1][1]) / (past[-1][1] @ past[-1][1]) if past else 1.0 / max(1.0, float(np.linalg.norm(slope)))
+        for (s, y), weight in zip(past, reversed(weights)):
+            way += s * (weight - (y @ way) / (s @ y))
+        fall, length = float(slope @ way), 1.0
+        while fall > 0 and length > 1e-6:
+            tried = evaluate(point - length * way)
+            if tried[0] <= loss - 1e-4 * length * fall:
+                break
+            length /= 2
+        else:
+            return
+        s, y = -length * way, tried[1] - slope
+        if s @ y > 1e-10 * (y @ y):
+            past = [*past, (s, y)][-memory:]
+        point, seen = point + s, tried
+        yield point, seen
 
 
 def _as_matrix(pdf: pd.DataFrame, stats: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -284,79 +297,63 @@ def _as_matrix(pdf: pd.DataFrame, stats: dict) -> tuple[np.ndarray, np.ndarray]:
     return x, y
 
 
-def train_mlp(windows: DataFrame, hidden=(64, 32), max_epochs: int = 500, epochs_per_round: int = 5,
-              patience_epochs: int = 10, val_fraction: float = 0.1, lr: float = 1e-3, batch: int = 32,
-              seed: int = 42) -> dict:
-    """Train the MLP regressor on (x array, y) windows by parameter averaging; returns the model dict.
+def train_mlp(windows: DataFrame, hidden=(64, 32), max_epochs: int = 200, patience_epochs: int = 10,
+              val_fraction: float = 0.1, seed: int = 42) -> dict:
+    """Train the MLP regressor on (x array, y) windows; returns the model dict.
 
-    A seeded hash of each window's keys holds out ``val_fraction`` of the
-    windows for early stopping; training stops when the validation loss has
-    not improved for ``patience_epochs`` epochs or after ``max_epochs``.
+    Each step uses the gradient of all windows, summed over the partitions by
+    Spark, so the result does not depend on how the rows are dealt.  A seeded
+    hash of each window's keys holds out ``val_fraction`` of the windows;
+    training stops when their loss has not improved for ``patience_epochs``
+    steps or after ``max_epochs``, and the best weights are kept.
     """
     spark = windows.sparkSession
     ship_package(spark)
-    keyed = windows.withColumn("_val", _unit_hash(seed, *[F.col(c) for c in windows.columns
-                                                          if c not in ("x", "y")]) < val_fraction)
-    width = len(windows.select("x").first()["x"])
-    moments = keyed.filter(~F.col("_val")).select(F.posexplode("x").alias("i", "v"), "y").groupBy("i").agg(
+    held = _unit_hash(seed, *[F.col(c) for c in windows.columns if c not in ("x", "y")]) < val_fraction
+    rows = windows.select("x", "y", held.alias("held")).checkpoint(eager=True)
+    width = len(rows.select("x").first()["x"])
+    moments = rows.filter("NOT held").select(F.posexplode("x").alias("i", "v")).groupBy("i").agg(
         F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).orderBy("i").collect()
-    y_stats = keyed.filter(~F.col("_val")).agg(F.avg("y").alias("m"), F.stddev_pop("y").alias("s")).first()
+    target = rows.filter("NOT held").agg(F.avg("y").alias("m"), F.stddev_pop("y").alias("s"), F.count("y").alias("n")).first()
     stats = {"width": width,
              "x_mean": np.array([r["m"] for r in moments]),
              "x_std": np.array([r["s"] if r["s"] else 1.0 for r in moments]),
-             "y_mean": float(y_stats["m"] or 0.0), "y_std": float(y_stats["s"] or 1.0) or 1.0}
+             "y_mean": float(target["m"] or 0.0), "y_std": float(target["s"] or 1.0) or 1.0}
     params = MLPParams([width, *hidden, 1], seed=seed)
-    train = keyed.filter(~F.col("_val")).select("x", "y").checkpoint(eager=True)
-    val = keyed.filter(F.col("_val")).select("x", "y").checkpoint(eager=True)
-
-    def local_round(flat, round_no):
-        bc = spark.sparkContext.broadcast(flat)
-
-        def run(batches):
-            weights, n = bc.value, 0
-            for pdf in batches:
-                if len(pdf):
-                    x, y = _as_matrix(pdf, stats)
-                    weights = _adam_epochs(MLPParams(params.sizes, weights), x, y, epochs_per_round, lr, batch, seed + round_no)
-                    n += len(y)
-            if n:
-                yield pd.DataFrame({"w": [weights.tolist()], "n": [n]})
-
-        means = (train.mapInPandas(run, "w array<double>, n long").select("n", F.posexplode("w").alias("i", "w"))
-                 .groupBy("i").agg((F.sum(F.col("w") * F.col("n")) / F.sum("n")).alias("w")).collect())
-        return np.array([r["w"] for r in sorted(means)])
 
-    def val_loss(flat):
-        bc = spark.sparkContext.broadcast(flat)
+    def evaluate(flat: np.ndarray):
+        """Mean squared error of the training windows, its gradient, and the error of those held out."""
+        weights = spark.sparkContext.broadcast(flat)
 
-        def run(batches):
+        def sums(batches):
+            total, arrays = np.zeros(flat.size + 3), MLPParams(params.sizes, weights.value).unpack()
             for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                x, y = _as_matrix(pdf, stats)
-                pred = mlp_forward(MLPParams(params.sizes, bc.value).unpack(), x)[-1][:, 0]
-                yield pd.DataFrame({"sse": [float(np.sum((pred - y) ** 2))], "n": [len(y)]})
-
-        agg = val.mapInPandas(run, "sse double, n long").agg(F.sum("sse"), F.sum("n")).first()
-        return (agg[0] / agg[1]) if agg[1] else 0.0
-
-    best, best_loss, since, epochs = params.flat, float("inf"), 0, 0
-    flat = params.flat
-    history = []
-    while epochs < max_epochs:
-        flat = local_round(flat, epochs)
-        epochs += epochs_per_round
-        loss = val_loss(flat)
-        history.append((epochs, loss))
+                known, kept = pdf[~pdf["held"]], pdf[pdf["held"]]
+                if len(known):
+                    loss, grads = mlp_gradients(arrays, *_as_matrix(known, stats))
+                    total[:-2] += len(known) * np.concatenate([*(g.ravel() for g in grads), [loss]])
+                if len(kept):
+                    x, y = _as_matrix(kept, stats)
+                    total[-2:] += float(np.sum((mlp_forward(arrays, x)[-1][:, 0] - y) ** 2)), len(kept)
+            yield pd.DataFrame({"sums": [total]})
+
+        found = (rows.mapInPandas(sums, "sums array<double>").select(F.posexplode("sums").alias("i", "v"))
+                 .groupBy("i").agg(F.sum("v").alias("v")).toPandas().sort_values("i")["v"].to_numpy())
+        weights.destroy()
+        return found[-3] / target["n"], found[:-3] / target["n"], found[-2] / found[-1] if found[-1] else 0.0
+
+    best, best_loss, since, history = params.flat, float("inf"), 0, []
+    for flat, (_, _, loss) in minimise(evaluate, params.flat, max_epochs):
+        history.append((len(history) + 1, float(loss)))
         if loss < best_loss - 1e-12:
-            best, best_loss, since = flat, loss, 0
+            best, best_loss, since = flat, float(loss), 0
         else:
-            since += epochs_per_round
+            since += 1
             if since >= patience_epochs:
                 break
     return {"sizes": params.sizes, "weights": np.asarray(best).tolist(), "x_mean": stats["x_mean"].tolist(),
             "x_std": stats["x_std"].tolist(), "y_mean": stats["y_mean"], "y_std": stats["y_std"],
-            "epochs": epochs, "val_loss": best_loss, "history": history}
+            "epochs": len(history), "val_loss": best_loss, "history": history}
 
 
 def mlp_predict(df: DataFrame, model: dict, x_col: str = "x", out: str = "prediction") -> DataFrame:

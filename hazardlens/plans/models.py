@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.functions import vector_to_array
 
-from hazardlens.operators import evaluate, explain, labels, ml
+from hazardlens.operators import evaluate, explain, forecast, labels, ml
 from hazardlens.operators import series as series_ops
 from hazardlens.plans import ingest, inputs, series
 from hazardlens.session import checkpoint_root, path_exists, run_folder
-from hazardlens.sources.tables import fingerprint, table_path
+from hazardlens.sources.tables import fingerprint, table_path, write_dataset
 
 CLIMATE = series.MEASURES
 TARGET = "malaria_cases"
@@ -187,7 +187,7 @@ def shared_bundle(spark: SparkSession, data_dir: str) -> str:
     training job saved instead of retraining; new input data gets a new bundle.
     """
     inputs_used = [table_path(data_dir, t) for t in ("climate_readings", "case_reports", "disaster_events")]
-    features = [*CLIMATE, TARGET, *series.SERIES_COLUMNS, *DISASTERS, "tuned trees"]
+    features = [*CLIMATE, TARGET, *series.SERIES_COLUMNS, *DISASTERS, "tuned trees", "summed gradients"]
     settings = hashlib.sha256(json.dumps([CLASSIFIER, LOOKBACK, features]).encode()).hexdigest()[:12]
     path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/bundles/{fingerprint(spark, inputs_used)}-{settings}"
     if not path_exists(spark, f"{path}/meta"):
@@ -237,6 +237,56 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 12, bund
             .select("location_key", (F.col("step") + 1).alias("step"), F.col("e.dates").alias("date"), F.col("e.values").alias("value")))
 
 
+def verify_case_forecasts(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
+    """The malaria forecast from every month since the end of validation, beside what came.
+
+    The network only knows training months, and a forecast only the months up
+    to its origin: the climate to come is that of the same months a year before.
+    """
+    filled = _filled(spark, data_dir)
+    split = series_ops.chronological_split(filled).select("location_key", "date", "split")
+    rows = _lagged(filled).select("location_key", "date", *CLIMATE, TARGET).join(split, ["location_key", "date"])
+    train = rows.filter("split = 'train'")
+    bounds = train.agg(F.min(TARGET).alias("lo"), F.max(TARGET).alias("hi")).first()
+    if bounds["lo"] is None:
+        return _verified(rows.select("location_key", F.col("date").alias("origin"), F.lit(0).alias("step"), "date",
+                                     F.lit(0.0).alias("forecast"), F.col(TARGET).alias("actual")).limit(0), 0.0, 0.0)
+    network = ml.train_mlp(series_ops.lookback_windows(train, CLIMATE + [TARGET], TARGET, LOOKBACK))
+    lo, hi = float(bounds["lo"]), float(bounds["hi"])
+    county = Window.partitionBy("location_key").orderBy("date")
+    month = F.struct(F.array(*[F.col(c).cast("double") for c in CLIMATE]).alias("climate"), F.col(TARGET).cast("double").alias("cases"))
+    placed = rows.withColumns({
+        "place": F.row_number().over(county), "past": F.collect_list(month).over(county.rowsBetween(1 - LOOKBACK, 0)),
+        "next_split": F.lead("split").over(county)})
+    last_known = (F.col("split") == "validation") & F.coalesce(F.col("next_split") != "validation", F.lit(True))
+    origins = placed.filter(((F.col("split") == "test") | last_known) & (F.size("past") == LOOKBACK)).select(
+        "location_key", F.col("date").alias("origin"), "place",
+        F.flatten(F.transform("past", lambda m: F.concat(m["climate"], F.array(m["cases"])))).alias("x"),
+        F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), lambda k: F.get("past", k % LOOKBACK)["climate"]).alias("future"))
+    rolled = ml.mlp_roll(origins, network, lo, hi).select(
+        "location_key", "origin", "place", F.posexplode("values").alias("before", "forecast")).select(
+        "location_key", "origin", (F.col("before") + 1).alias("step"), (F.col("place") + F.col("before") + 1).alias("place"), "forecast")
+    actual = placed.select("location_key", "place", "date", F.col(TARGET).cast("double").alias("actual"))
+    return _verified(rolled.join(actual, ["location_key", "place"]), lo, hi)
+
+
+def _verified(forecasts: DataFrame, lo: float, hi: float) -> DataFrame:
+    """Add the forecast's band and whether it held."""
+    half = F.sqrt("step") * (forecast.Z_95 * forecast.DEFAULT_SIGMA * (hi - lo))
+    banded = forecasts.withColumns({"lower": F.greatest(F.col("forecast") - half, F.lit(lo)),
+                                    "upper": F.least(F.col("forecast") + half, F.lit(hi))})
+    return banded.select("location_key", "origin", "step", "date", "forecast", "lower", "upper", "actual",
+                         F.col("actual").between(F.col("lower"), F.col("upper")).alias("inside"))
+
+
+def write_forecast_errors(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the mean absolute error and the share of bands that held, per step."""
+    errors = verify_case_forecasts(spark, data_dir).groupBy("step").agg(
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mean_error"),
+        F.avg(F.col("inside").cast("double")).alias("coverage"))
+    write_dataset(errors, path)
+
+
 def _trained_classifier(spark, data_dir):
     model, meta = load_bundle(spark, shared_bundle(spark, data_dir))
     stacked, _ = _stacked(_filled(spark, data_dir), meta["network"], _disasters(spark, data_dir))

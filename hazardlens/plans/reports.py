@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.operators import reports
+from hazardlens.operators import align, incidents, reports
 from hazardlens.plans import inputs
 from hazardlens.sources.tables import write_dataset
 
@@ -58,3 +58,24 @@ def search_reports(spark: SparkSession, data_dir: str, text: str = "river water"
     """Reports matching the free-text terms and the severity facet, newest first."""
     return reports.search_reports(apply_status_updates(spark, data_dir),
                                   inputs.raw(spark, data_dir, "emergency_reports"), text, severity=severity)
+
+
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted reports with the county that their free text means."""
+    return align.resolve_location(_accepted(spark, data_dir), "county", inputs.raw(spark, data_dir, "place_aliases"),
+                                  inputs.districts(spark, data_dir))
+
+
+def incident_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per incident, however many people reported it."""
+    status = apply_status_updates(spark, data_dir).select("report_id", "status")
+    return incidents.incidents(_located(spark, data_dir).drop("status").join(status, "report_id"))
+
+
+def write_incident_register(spark: SparkSession, data_dir: str, path: str) -> None:
+    write_dataset(incident_register(spark, data_dir), path)
+
+
+def confirm_community_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of floods, droughts and landslides beside the recorded event they fit, and which came first."""
+    return incidents.confirm_reports(_located(spark, data_dir), inputs.disaster_events(spark, data_dir))

@@ -1,5 +1,7 @@
 """Model building blocks: logistic optimum, network gradients, SMOTE rows, exact neighbours."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -158,9 +160,49 @@ def test_network_learns_a_sum(spark):
     x = rng.normal(size=(600, 3))
     table = spark.createDataFrame([(k, r.tolist(), float(r[0] + r[1])) for k, r in enumerate(x)],
                                   "id long, x array<double>, y double").repartition(2)
-    model = ml.train_mlp(table, hidden=(16,), max_epochs=60, epochs_per_round=20, lr=0.01)
+    model = ml.train_mlp(table, hidden=(16,), max_epochs=60)
     rows = ml.mlp_predict(table, model).collect()
     assert np.mean([(r.prediction - r.y) ** 2 for r in rows]) < 0.1
+    # The weights do not depend on how rows are dealt.
+    few, many = [ml.train_mlp(table.repartition(n), hidden=(16,), max_epochs=15) for n in (1, 8)]
+    assert np.allclose(few["weights"], many["weights"], atol=1e-6)
+
+
+def test_minimise_finds_the_lowest_point():
+    def evaluate(p):
+        return (1 - p[0]) ** 2 + 100 * (p[1] - p[0] ** 2) ** 2, np.array(
+            [-2 * (1 - p[0]) - 400 * p[0] * (p[1] - p[0] ** 2), 200 * (p[1] - p[0] ** 2)])
+
+    *_, (point, seen) = ml.minimise(evaluate, np.array([-1.2, 1.0]), 100)
+    assert np.allclose(point, 1.0, atol=1e-4) and seen[0] < 1e-8
+
+
+def test_verified_forecasts_know_only_the_months_before(spark, odd_dir, monkeypatch):
+    months = [dt.date(2018 + m // 12, m % 12 + 1, 28) for m in range(43)]
+    values = np.random.default_rng(4).uniform(0, 10, size=(43, 5))
+    filled = spark.createDataFrame([("a", d, *map(float, v)) for d, v in zip(months, values)],
+                                   "location_key string, date date, " + ", ".join(f"{c} double" for c in [*models.CLIMATE, models.TARGET]))
+    params = ml.MLPParams([60, 4, 1], seed=5)
+    network = {"sizes": params.sizes, "weights": params.flat.tolist(), "x_mean": [0.0] * 60, "x_std": [10.0] * 60,
+               "y_mean": 5.0, "y_std": 3.0}
+    monkeypatch.setattr(models, "_filled", lambda spark, data_dir: filled)
+    monkeypatch.setattr(ml, "train_mlp", lambda windows: network)
+    found = {(r.origin, r.step): r for r in models.verify_case_forecasts(spark, odd_dir).collect()}
+    split = {r.date: r.split for r in models.series_ops.chronological_split(filled).collect()}
+    train = [v[4] for d, v in zip(months, values) if split[d] == "train" and d >= months[3]]
+    lo, hi = min(train), max(train)
+    first = max(k for k, d in enumerate(months) if split[d] == "validation")
+    for k in range(first, 42):
+        window = values[k - 11:k + 1].copy()
+        for step in range(1, min(12, 42 - k) + 1):
+            guess = ml.mlp_forward(params.unpack(), window.reshape(1, -1) / 10)[-1][0, 0] * 3 + 5
+            guess = min(max(guess, lo), hi)
+            window = np.vstack([window[1:], [*values[k - 12 + step, :4], guess]])
+            r, half = found.pop((months[k], step)), 1.96 * 0.02 * step ** 0.5 * (hi - lo)
+            assert abs(r.forecast - guess) < 1e-9 and r.date == months[k + step] and r.actual == values[k + step, 4]
+            assert abs(r.lower - max(guess - half, lo)) < 1e-9 and abs(r.upper - min(guess + half, hi)) < 1e-9
+            assert r.inside == (r.lower <= r.actual <= r.upper)
+    assert not found
 
 
 def test_elimination_keeps_the_deciding_feature(spark):
