@@ -85,7 +85,7 @@ DECOYS = ["The driver showed a licence at the border", "You need a fishing licen
 def words_of(text: Column) -> Column:
     """Lower-case words; hyphens and dots inside a word belong to it, but "GPLv3" and "GPL-3.0" name a version."""
     short = "|".join(sorted(TEMPLATES))
-    text = F.regexp_replace(F.lower(text), rf"(?<=(?<![\p{{L}}\p{{N}}])(?:{short}))[ \-]?v?(?=[0-9])", " version ")
+    text = F.regexp_replace(F.lower(text), rf"(?<![\p{{L}}\p{{N}}])({short})[ \-]?v?(?=[0-9])", "$1 version ")
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+(?:[.\-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
@@ -214,10 +214,11 @@ def find_notices(docs: DataFrame, least_share: float = 0.75) -> DataFrame:
         "doc_id", "piece", "line", said.alias("said"), granting.alias("granting"), F.explode(F.array(
             F.struct(F.lit(True).alias("alone"), ngrams(F.col("alone")).alias("grams")),
             F.struct(F.lit(False).alias("alone"), ngrams(F.col("joined")).alias("grams")))).alias("x")).select("*", "x.*").drop("x")
-    read = read.withColumn("held", held_templates(F.col("grams"), least_share))
-    other = (F.size("held") == 0) & ~F.col("alone") & F.col("granting") & F.col("said").rlike(NOTICE)
-    read = read.filter((F.size("held") > 0) | other).withColumn("held", F.when(F.size("held") > 0, F.col("held")).otherwise(
-        F.array(F.struct(F.lit(UNKNOWN).alias("family"), F.lit(None).cast("string").alias("template")))))
+    other = ~F.col("alone") & F.col("granting") & F.col("said").rlike(NOTICE)
+    unknown = F.array(F.struct(F.lit(UNKNOWN).alias("family"), F.lit(None).cast("string").alias("template")))
+    # Inside the function, the long expression for templates is worked out once a row.
+    read = read.withColumn("held", F.flatten(F.transform(F.array(held_templates(F.col("grams"), least_share)), lambda held: F.when(
+        (F.size(held) == 0) & other, unknown).otherwise(held)))).filter(F.size("held") > 0)
     found = weigh(read, model).select("*", F.explode("held").alias("one")).select("*", "one.*")
     none_known = 1 - F.array_max(F.map_values("weights"))
     found = found.withColumn("probability", F.coalesce(F.col("weights")[F.col("family")], none_known)).filter(
