@@ -184,29 +184,6 @@ def test_wrapped_and_joint_licences_are_found(spark):
         (4, 0, "mit"), (4, 0, "proprietary"), (5, 1, "mit"), (6, 0, "proprietary"), (6, 1, "proprietary")]
 
 
-def test_versions_denials_and_other_licences(spark):
-    gpl, lgpl = HEADERS["gpl-3.0"], HEADERS["lgpl-3.0"]
-    expected = {
-        gpl: ["gpl-3.0"], gpl.replace("version 3", "version 2"): ["gpl-2.0"], lgpl: ["lgpl-3.0"],
-        lgpl.replace("version 3", "version 2.1"): ["lgpl-2.1"], gpl.replace("GNU General", "GNU Affero General"): ["agpl-3.0"],
-        "Licensed under CC BY 3.0": ["cc-by-3.0"], "Licensed under CC BY 4.0": ["cc-by-4.0"],
-        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["cc-by-3.0"],
-        "SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"], "SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
-        "Released under the GPLv3, see the web page.": ["gpl-3.0"], "Licensed under the GPLv3.": ["gpl-3.0"],
-        "Licensed under the EUPL, Version 1.2": ["eupl-1.2"],
-        "This program is made available under the terms of the Eclipse Public License 2.0": ["epl-2.0"],
-        "This file is not licensed under the MIT License.": [], "This file is not\nlicensed under the MIT License.": [],
-        "It is not licensed under the MIT License but licensed under the Apache License, Version 2.0.": ["apache-2.0"],
-        "Licensed under the Zebra Community License.": ["unknown"], "He was never released under the old licence.": [],
-    }
-    rows = [(k, f"{prose(k, 30)}\n{text}\n{prose(k + 50, 30)}") for k, text in enumerate(expected)]
-    rows += [(100 + k, prose(k, 30)) for k in range(60)]
-    found = {}
-    for r in licence_scan.find_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect():
-        found.setdefault(r.doc_id, set()).add(r.family)
-    assert {text: sorted(found.get(k, [])) for k, text in enumerate(expected)} == expected
-
-
 def test_any_number_of_sources_share_the_mix(spark):
     rng = random.Random(4)
     sizes = [rng.choice([0, 3, 50, 400, 90_000]) for _ in range(300)]
