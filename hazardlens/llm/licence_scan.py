@@ -7,6 +7,9 @@ A logistic regression over words and word pairs weighs every licence family
 against ``unknown``.  A family counts if its weight is above one that almost no
 unknown passage reaches, and if the passage holds the naming words and most
 other words of one of its templates.  One passage can name several families.
+The version is read from the words around the name, since the notices of two
+versions hardly differ otherwise.  What a sentence denies ("not licensed under
+...") is no notice, and a notice of a licence without a template is ``unknown``.
 
 Documents without any naming words are not cut up: nothing in them could be
 confirmed.  All work on documents is built-in Spark functions and ML.
@@ -31,32 +34,48 @@ UNKNOWN = "unknown"
 REACH = 24
 #: Notices by licence family, as their publishers word them, each with the word or pair of words that names the family.
 TEMPLATES = {
-    "apache-2.0": {"Licensed under the Apache License, Version 2.0": "apache",
-                   "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
-                   "you may not use this file except in compliance with the License": "in compliance"},
+    "apache": {"Licensed under the Apache License, Version 2.0": "apache",
+               "you may not use this file except in compliance with the License": "in compliance"},
     "mit": {"Released under the MIT License": "mit", "Licensed under the MIT License": "mit",
-            "SPDX-License-Identifier: MIT": "mit",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "hereby granted"},
-    "bsd": {"Licensed under the BSD 3-Clause License": "bsd", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+    "bsd": {"Licensed under the BSD License": "bsd",
             "Redistribution and use in source and binary forms, with or without modification, are permitted": "binary forms"},
-    "gpl-3.0": {"This work is licensed under the GNU General Public License, version 3": "gnu general",
-                "SPDX-License-Identifier: GPL-3.0": "gpl-3.0",
-                "redistribute it and/or modify it under the terms of the GNU General Public License": "gnu general"},
-    "lgpl-3.0": {"licensed under the GNU Lesser General Public License, version 3": "gnu lesser",
-                 "SPDX-License-Identifier: LGPL-3.0": "lgpl-3.0",
-                 "redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "gnu lesser"},
-    "mpl-2.0": {"subject to the terms of the Mozilla Public License, v. 2.0": "mozilla public",
-                "SPDX-License-Identifier: MPL-2.0": "mpl-2.0"},
-    "cc-by-4.0": {"Licensed under CC BY 4.0": "cc by",
-                  "Creative Commons Attribution 4.0 International License": "commons attribution"},
-    "cc-by-sa-4.0": {"Licensed under CC BY-SA 4.0": "by-sa",
-                     "Creative Commons Attribution-ShareAlike 4.0 International License": "attribution-sharealike"},
-    "cc-by-nc-4.0": {"Licensed under CC BY-NC 4.0": "by-nc",
-                     "Creative Commons Attribution-NonCommercial 4.0 International License": "attribution-noncommercial"},
-    "cc0-1.0": {"Dedicated to the public domain under CC0 1.0": "cc0", "SPDX-License-Identifier: CC0-1.0": "cc0-1.0"},
+    "isc": {"Licensed under the ISC License": "isc",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "without fee"},
+    "gpl": {"This work is licensed under the GNU General Public License, version 3": "gnu general", "Licensed under the GPL": "gpl",
+            "redistribute it and/or modify it under the terms of the GNU General Public License": "gnu general"},
+    "lgpl": {"licensed under the GNU Lesser General Public License, version 3": "gnu lesser", "Licensed under the LGPL": "lgpl",
+             "redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "gnu lesser"},
+    "agpl": {"licensed under the GNU Affero General Public License, version 3": "gnu affero", "Licensed under the AGPL": "agpl",
+             "redistribute it and/or modify it under the terms of the GNU Affero General Public License": "gnu affero"},
+    "mpl": {"subject to the terms of the Mozilla Public License, v. 2.0": "mozilla public"},
+    "epl": {"made available under the terms of the Eclipse Public License": "eclipse public",
+            "Licensed under the Eclipse Public License": "eclipse public"},
+    "eupl": {"Licensed under the EUPL": "eupl", "Licensed under the European Union Public Licence": "european union"},
+    "cc-by": {"Licensed under CC BY": "cc by", "Creative Commons Attribution License": "commons attribution"},
+    "cc-by-sa": {"Licensed under CC BY-SA": "by-sa", "Creative Commons Attribution-ShareAlike License": "attribution-sharealike"},
+    "cc-by-nc": {"Licensed under CC BY-NC": "by-nc", "Creative Commons Attribution-NonCommercial License": "attribution-noncommercial"},
+    "cc-by-nd": {"Licensed under CC BY-ND": "by-nd", "Creative Commons Attribution-NoDerivatives License": "attribution-noderivatives"},
+    "cc-by-nc-sa": {"Licensed under CC BY-NC-SA": "by-nc-sa",
+                    "Creative Commons Attribution-NonCommercial-ShareAlike License": "attribution-noncommercial-sharealike"},
+    "cc-by-nc-nd": {"Licensed under CC BY-NC-ND": "by-nc-nd",
+                    "Creative Commons Attribution-NonCommercial-NoDerivatives License": "attribution-noncommercial-noderivatives"},
+    "cc0": {"Dedicated to the public domain under CC0 1.0": "cc0"},
     "proprietary": {"All rights reserved": "rights reserved",
                     "Copyright, all rights reserved, no reproduction without written permission": "rights reserved"},
 }
+for _family, _texts in TEMPLATES.items():
+    if _family != "proprietary":
+        _texts[f"SPDX-License-Identifier: {_family}"] = _family
+#: Families whose name alone says which licence it is.
+WITHOUT_VERSION = {"mit", "bsd", "isc", "proprietary"}
+#: Words that put something under a licence, and words before them that deny it.
+GRANTING = ["licensed", "licenced", "released", "distributed", "spdx-license-identifier"]
+GRANTS = "(?:licen[sc]ed|released|distributed)"
+DENIED = (rf"(?:^| )(?:not|never|neither|t|no longer)(?: \S+){{0,2}} {GRANTS} under"
+          rf"(?: (?!(?:but|except|unless|only|{GRANTS}) )\S+){{0,8}}")
+#: A notice of any licence.
+NOTICE = rf"(?:^| )(?:{GRANTS} under (?:\S+ ){{1,6}}?licen[sc]e|spdx-license-identifier \S)"
 #: Sentences with words of licences that license nothing.
 DECOYS = ["The driver showed a licence at the border", "You need a fishing license for this lake",
           "The general public was invited to the version shown later", "They reserved all seats on the right",
@@ -65,8 +84,10 @@ DECOYS = ["The driver showed a licence at the border", "You need a fishing licen
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case words; hyphens and dots inside a word belong to it."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.\-][\p{L}\p{N}]+)*"), F.lit(0))
+    """Lower-case words; hyphens and dots inside a word belong to it, but "GPLv3" and "GPL-3.0" name a version."""
+    short = "|".join(sorted(TEMPLATES))
+    text = F.regexp_replace(F.lower(text), rf"(?<![\p{{L}}\p{{N}}])({short})[ \-]?v?(?=[0-9])", "$1 version ")
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+(?:[.\-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
 def ngrams(words: Column) -> Column:
@@ -76,31 +97,62 @@ def ngrams(words: Column) -> Column:
 
 
 def names_a_family(text: Column) -> Column:
-    """Whether the text holds the naming words of any template, whatever stands between them."""
+    """Whether the text holds a notice of any licence or the naming words of a template, whatever stands between them."""
     apart = r"[^\p{L}\p{N}]+"
     names = {apart.join(map(re.escape, name.split())) for texts in TEMPLATES.values() for name in texts.values()}
-    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(names))})(?![\p{{L}}\p{{N}}])")
+    any_notice = rf"{GRANTS}{apart}under{apart}(?:\S+\s+){{1,6}}?licen[sc]e|spdx-license-identifier"
+    return F.lower(text).rlike(
+        rf"(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(sorted(names))})(?:(?=v?[0-9])|(?![\p{{L}}\p{{N}}]))|{any_notice})")
+
+
+def by_family(patterns: dict[str, str]) -> Column:
+    """The regular expression for the row's ``family``; NULL if there is none."""
+    return F.create_map(*[F.lit(x) for pair in patterns.items() for x in pair])[F.col("family")]
+
+
+def naming_words(family: str) -> str:
+    return "|".join(map(re.escape, sorted(set(TEMPLATES[family].values()))))
+
+
+def is_noted(said: Column) -> Column:
+    """Whether ``said``, without what it denies, still names the row's ``family`` or, for ``unknown``, any licence."""
+    return F.rlike(said, by_family({UNKNOWN: NOTICE} | {f: rf"(?:^| )(?:{naming_words(f)})(?: |$)" for f in TEMPLATES}))
+
+
+def version_in(said: Column) -> Column:
+    """The version that ``said`` gives for the row's ``family``, such as 2.1; NULL if it gives none."""
+    number = r"([0-9]+(?:\.[0-9]+)*)(?![\p{L}\p{N}.])"
+    before, after = {}, {}
+    for family in set(TEMPLATES) - WITHOUT_VERSION:
+        others = "|".join(sorted({re.escape(name.split()[0]) for f, texts in TEMPLATES.items() if f != family for name in texts.values()}))
+        before[family] = rf"version {number} of (?:the )?(?:{naming_words(family)})(?: |$)"
+        after[family] = (rf"(?:^| )(?:{naming_words(family)})(?: (?!(?:{others})(?: |$))\S+){{0,14}}? "
+                         rf"v?(?=[0-9]+\.[0-9]|(?<=version |version v| v | v)[0-9]){number}")
+    first, second = (F.call_function("regexp_extract", said, by_family(x), F.lit(1)) for x in (before, after))
+    found = F.when(first != "", first).when(second != "", second)
+    return F.when(found.contains("."), found).otherwise(F.concat(found, F.lit(".0")))
 
 
 def held_templates(grams: Column, least_share: float) -> Column:
-    """By family, the template whose naming words and at least ``least_share`` of all words are among ``grams``."""
-    found = []
-    for family, texts in TEMPLATES.items():
-        shares = []
-        for text, name in texts.items():
-            wanted = sorted(set(re.findall(r"\w+(?:[.\-]\w+)*", text.lower())))
-            share = F.size(F.array_intersect(F.array(*map(F.lit, wanted)), grams)) / len(wanted)
-            shares.append(F.when(F.array_contains(grams, name) & (share >= least_share),
-                                 F.struct(share.alias("share"), F.lit(text).alias("template"))))
-        best = F.array_max(F.array(*shares))
-        found.append(F.when(best.isNotNull(), F.struct(F.lit(family).alias("family"), best["template"].alias("template"))))
-    names = sorted({name for texts in TEMPLATES.values() for name in texts.values()})
-    return F.when(F.arrays_overlap(grams, F.array(*map(F.lit, names))), F.array_compact(F.array(*found))).otherwise(
-        F.array().cast("array<struct<family: string, template: string>>"))
+    """The templates whose naming words and at least ``least_share`` of all words are among ``grams``: family, template, share."""
+    known = F.array(*[F.struct(
+        F.lit(family).alias("family"), F.lit(text).alias("template"), F.lit(name).alias("name"),
+        F.array(*map(F.lit, sorted(set(re.findall(r"\w+(?:[.\-]\w+)*", text.lower()))))).alias("words"))
+        for family, texts in TEMPLATES.items() for text, name in texts.items()])
+    names = F.array(*map(F.lit, sorted({name for texts in TEMPLATES.values() for name in texts.values()})))
+    named = F.filter(known, lambda t: F.array_contains(grams, t["name"]))
+    shares = F.transform(named, lambda t: F.struct(
+        t["family"].alias("family"), t["template"].alias("template"),
+        (F.size(F.array_intersect(t["words"], grams)) / F.size(t["words"])).alias("share")))
+    return F.when(F.arrays_overlap(grams, names), F.filter(shares, lambda t: t["share"] >= least_share)).otherwise(
+        F.array().cast("array<struct<family: string, template: string, share: double>>"))
 
 
 def passages(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` (doc_id, text): doc_id, piece, line, and the words ``alone`` and ``joined`` to the next ones."""
+    """The pieces of ``docs`` (doc_id, text): doc_id, piece, line, and the words ``alone`` and ``joined`` to the next ones.
+
+    ``before`` holds the last words of the piece before.
+    """
     def cut(line: Column, k: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.size(line), F.lit(REACH)), lambda at: F.struct(
             k.alias("line"), F.slice(line, at + 1, REACH).alias("alone")))
@@ -109,7 +161,8 @@ def passages(docs: DataFrame) -> DataFrame:
     pieces = docs.select("doc_id", F.filter(F.flatten(F.transform(lines, cut)), lambda x: F.size(x["alone"]) > 0).alias("all"))
     # No piece is empty, so the next REACH pieces hold all words that are needed.
     joined = F.transform("all", lambda x, k: F.struct(x["line"].alias("line"), x["alone"].alias("alone"), F.slice(
-        F.flatten(F.slice("all", k + 1, REACH + 1)["alone"]), 1, F.size(x["alone"]) + REACH).alias("joined")))
+        F.flatten(F.slice("all", k + 1, REACH + 1)["alone"]), 1, F.size(x["alone"]) + REACH).alias("joined"),
+        F.slice(F.reverse(F.coalesce(F.get("all", k - 1)["alone"], F.array().cast("array<string>"))), 1, 5).alias("before")))
     return pieces.select("doc_id", F.posexplode(joined).alias("piece", "x")).select("doc_id", "piece", "x.*")
 
 
@@ -155,6 +208,10 @@ def weigh(rows: DataFrame, model: PipelineModel) -> DataFrame:
 def find_notices(docs: DataFrame, least_share: float = 0.75) -> DataFrame:
     """Licence notices in ``docs`` (doc_id, text): doc_id, line (from 0), family, probability and the closest template.
 
+    ``family`` includes the version where the notice gives one (``gpl-2.0``).
+    A notice of a licence without a template has the family ``unknown``, no
+    template, and the probability that it is none of the known ones.
+
     The line of a wrapped notice is the last one from which it can still be
     confirmed; if another of the same family follows within ``REACH`` words,
     both count as one.  A document without a notice, with a null or an empty
@@ -162,20 +219,36 @@ def find_notices(docs: DataFrame, least_share: float = 0.75) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     model, least = train(docs, least_share)
-    read = passages(docs.filter(names_a_family(F.col("text")))).select("doc_id", "piece", "line", F.explode(F.array(
+    read = passages(docs.filter(names_a_family(F.col("text")))).select("doc_id", "piece", "line", "before", "joined", F.explode(F.array(
         F.struct(F.lit(True).alias("alone"), ngrams(F.col("alone")).alias("grams")),
         F.struct(F.lit(False).alias("alone"), ngrams(F.col("joined")).alias("grams")))).alias("x")).select("*", "x.*").drop("x")
-    read = read.withColumn("held", held_templates(F.col("grams"), least_share))
-    found = weigh(read.filter(F.size("held") > 0), model).select("*", F.explode("held").alias("one")).select(
-        "doc_id", "piece", "line", "alone", "one.*", F.col("weights")[F.col("one.family")].alias("probability"))
-    found = found.filter(F.col("probability") >= least).groupBy("doc_id", "piece", "line", "family").agg(
+    # A piece that may put something under any licence is kept as unknown until its words are read.
+    may_grant = F.col("alone") & F.arrays_overlap("grams", F.array(*map(F.lit, GRANTING))) & F.arrays_overlap(
+        "joined", F.array(*map(F.lit, ["license", "licence", "spdx-license-identifier"])))
+    other = F.when(may_grant, F.array(F.struct(
+        F.lit(UNKNOWN).alias("family"), F.lit(None).cast("string").alias("template"), F.lit(0.0).alias("share")))).otherwise(
+        F.array().cast("array<struct<family: string, template: string, share: double>>"))
+    read = read.withColumn("held", F.concat(held_templates(F.col("grams"), least_share), other))
+    found = weigh(read.filter(F.size("held") > 0), model).select("*", F.explode("held").alias("one")).select("*", "one.*")
+    none_known = 1 - F.array_max(F.map_values("weights"))
+    found = found.withColumn("probability", F.coalesce(F.col("weights")[F.col("family")], none_known)).filter(
+        (F.col("family") == UNKNOWN) | (F.col("probability") >= least))
+    found = found.groupBy("doc_id", "piece", "line", "family").agg(
         F.max("alone").alias("alone"), F.max("probability").alias("probability"),
-        F.max_by("template", F.struct("alone", "template")).alias("template"))
+        F.max_by("template", F.struct("alone", "share", "template")).alias("template"),
+        F.max(F.concat(F.reverse("before"), "joined")).alias("words"))
+    # Denials and versions are read only now, in the few passages that are left.
+    found = found.withColumn("said", F.regexp_replace(F.concat_ws(" ", "words"), DENIED, " "))
+    found = found.filter(is_noted(F.col("said"))).withColumn("version", version_in(F.col("said")))
     # What is found only with the next words is told by the last piece that has it.
-    following = F.lead("piece").over(Window.partitionBy("doc_id", "family").orderBy("piece"))
-    return found.withColumn("following", following).filter(
+    in_order = Window.partitionBy("doc_id", "family").orderBy("piece")
+    near = Window.partitionBy("doc_id").orderBy("piece").rangeBetween(-2, 2)
+    found = found.withColumns({"following": F.lead("piece").over(in_order),
+                               "version": F.last("version", ignorenulls=True).over(in_order.rangeBetween(-3, 0)),
+                               "known": F.max(F.col("family") != UNKNOWN).over(near)})
+    return found.filter((F.col("family") != UNKNOWN) | ~F.col("known")).filter(
         F.col("alone") | F.col("following").isNull() | (F.col("following") > F.col("piece") + 1)).select(
-        "doc_id", "line", "family", "probability", "template")
+        "doc_id", "line", F.concat_ws("-", "family", "version").alias("family"), "probability", "template")
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
