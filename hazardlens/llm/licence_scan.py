@@ -96,13 +96,27 @@ def ngrams(words: Column) -> Column:
     return F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
 
-def names_a_family(text: Column) -> Column:
-    """Whether the text holds a notice of any licence or the naming words of a template, whatever stands between them."""
+def words_in(template: str) -> list[str]:
+    return sorted(set(re.findall(r"\w+(?:[.\-]\w+)*", template.lower())))
+
+
+def may_hold_notices(text: Column, least_share: float) -> Column:
+    """Whether the text can hold a template or a notice of any licence.
+
+    It needs the naming words of a template, whatever stands between them, and
+    one of so many long words of a template that not all of them can be missing.
+    """
     apart = r"[^\p{L}\p{N}]+"
     names = {apart.join(map(re.escape, name.split())) for texts in TEMPLATES.values() for name in texts.values()}
+    needed = set()
+    for template in [text for texts in TEMPLATES.values() for text in texts]:
+        words = words_in(template)
+        needed.update(sorted(words, key=len, reverse=True)[:int((1 - least_share) * len(words) + 1e-9) + 1])
     any_notice = rf"{GRANTS}{apart}under{apart}(?:\S+\s+){{1,6}}?licen[sc]e|spdx-license-identifier"
-    return F.lower(text).rlike(
-        rf"(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(sorted(names))})(?:(?=v?[0-9])|(?![\p{{L}}\p{{N}}]))|{any_notice})")
+    text = F.lower(text)
+    return text.rlike(
+        rf"(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(sorted(names))})(?:(?=v?[0-9])|(?![\p{{L}}\p{{N}}]))|{any_notice})") & text.rlike(
+        rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(map(re.escape, sorted(needed)))}|{GRANTS})")
 
 
 def by_family(patterns: dict[str, str]) -> Column:
@@ -137,7 +151,7 @@ def held_templates(grams: Column, least_share: float) -> Column:
     """The templates whose naming words and at least ``least_share`` of all words are among ``grams``: family, template, share."""
     known = F.array(*[F.struct(
         F.lit(family).alias("family"), F.lit(text).alias("template"), F.lit(name).alias("name"),
-        F.array(*map(F.lit, sorted(set(re.findall(r"\w+(?:[.\-]\w+)*", text.lower()))))).alias("words"))
+        F.array(*map(F.lit, words_in(text))).alias("words"))
         for family, texts in TEMPLATES.items() for text, name in texts.items()])
     names = F.array(*map(F.lit, sorted({name for texts in TEMPLATES.values() for name in texts.values()})))
     named = F.filter(known, lambda t: F.array_contains(grams, t["name"]))
@@ -219,7 +233,7 @@ def find_notices(docs: DataFrame, least_share: float = 0.75) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     model, least = train(docs, least_share)
-    read = passages(docs.filter(names_a_family(F.col("text")))).select("doc_id", "piece", "line", "before", "joined", F.explode(F.array(
+    read = passages(docs.filter(may_hold_notices(F.col("text"), least_share))).select("doc_id", "piece", "line", "before", "joined", F.explode(F.array(
         F.struct(F.lit(True).alias("alone"), ngrams(F.col("alone")).alias("grams")),
         F.struct(F.lit(False).alias("alone"), ngrams(F.col("joined")).alias("grams")))).alias("x")).select("*", "x.*").drop("x")
     # A piece that may put something under any licence is kept as unknown until its words are read.
