@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.operators import align, incidents, reports
+from hazardlens.operators import align, incidents, report_index, reports
 from hazardlens.plans import inputs
-from hazardlens.sources.tables import write_dataset
+from hazardlens.session import checkpoint_root, path_exists
+from hazardlens.sources.tables import fingerprint, table_path, write_dataset
 
 
 def validate_emergency_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,15 @@ def search_reports(spark: SparkSession, data_dir: str, text: str = "river water"
                                   inputs.raw(spark, data_dir, "emergency_reports"), text, severity=severity)
 
 
+def search_report_index(spark: SparkSession, data_dir: str, text: str = "river water", severity: str = "high") -> DataFrame:
+    """The same search through a stored index, which is written anew only when the reports' table has changed."""
+    version = fingerprint(spark, [table_path(data_dir, "emergency_reports")])
+    path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/report-index/{version}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        report_index.write_report_index(inputs.raw(spark, data_dir, "emergency_reports"), path)
+    return report_index.search_index(apply_status_updates(spark, data_dir), spark.read.parquet(path), text, severity=severity)
+
+
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted reports with the county that their free text means."""
     return align.resolve_location(_accepted(spark, data_dir), "county", inputs.raw(spark, data_dir, "place_aliases"),
