@@ -5,34 +5,74 @@ between the fields.  The index holds, for every three characters that follow
 one another, the reports and the places where they stand; the last two
 characters of a text are held as shorter fragments.  A term stands in a report
 where all its fragments stand at the right distances, so matches are exact
-without the texts.  The index is sorted by fragment: a search reads only the
-parts of its files that hold the fragments asked for.
+without the texts.  Each task indexes the reports it reads and sorts its part
+by fragment, so no text or fragment moves between tasks: a search reads only
+the places of each part that hold the fragments asked for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.operators.ordering import with_global_rank
 from hazardlens.operators.reports import SEARCH_FIELDS
+from hazardlens.session import ship_package
 from hazardlens.sources.tables import write_dataset
 
 LENGTH = 3
+#: Characters to index at once, which bounds the places in one row unless a single text is longer.
+SLICE = 1 << 20
+
+
+def _placed(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+    """Every fragment of ``texts`` with the ids of the texts that hold it and its places there, one pair per occurrence."""
+    lengths = np.array([len(t) for t in texts])
+    # One more than the code point, so that 0 stands for the end of the text; 21 bits hold any.
+    chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64) + 1
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    place = np.arange(len(chars)) - (np.cumsum(lengths) - lengths)[owner]
+    key = np.zeros(len(chars), np.int64)
+    for k in range(LENGTH):
+        key = key << 21 | np.where(place + k < lengths[owner], np.roll(chars, -k), 0)
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.diff(key[order], prepend=-1))
+    codes = [key[order[first]] >> 21 * k & (1 << 21) - 1 for k in reversed(range(LENGTH))]
+    edges = pa.array(np.append(first, len(order)), pa.int32())
+    return pa.RecordBatch.from_pydict({
+        "fragment": pa.array(["".join(chr(c - 1) for c in one if c) for one in zip(*(c.tolist() for c in codes))], pa.string()),
+        "report_ids": pa.ListArray.from_arrays(edges, ids.take(pa.array(owner[order]))),
+        "places": pa.ListArray.from_arrays(edges, pa.array(place[order] + 1, pa.int32()))})
 
 
 def fragments(raw: DataFrame) -> DataFrame:
-    """The fragments of each report: fragment, report_id and places (from 1).  Missing fields count as empty."""
+    """The fragments of all reports: fragment, report_ids and places (from 1), the k-th place being in the k-th report.
+
+    A fragment has a row for each slice of reports that holds it.  Missing fields count as empty.
+    """
+    ship_package(raw.sparkSession)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column("report_id"), batch.column("text").to_pylist()
+            full = np.cumsum([len(t) for t in texts]) // SLICE
+            edges = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), len(texts)]
+            for start, end in zip(edges, edges[1:]):
+                if end > start:
+                    yield _placed(ids[start:end], texts[start:end])
+
     text = F.lower(F.concat_ws("\n", *[F.coalesce(F.col(c), F.lit("")) for c in SEARCH_FIELDS]))
-    placed = raw.select("report_id", text.alias("text")).select(
-        "report_id", "text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("place"))
-    return placed.select("report_id", "place", F.substring("text", F.col("place"), F.lit(LENGTH)).alias("fragment")).groupBy(
-        "fragment", "report_id").agg(F.collect_set("place").alias("places"))
+    return raw.select("report_id", text.alias("text")).mapInArrow(
+        index, f"fragment string, report_ids array<{dict(raw.dtypes)['report_id']}>, places array<int>")
 
 
 def write_report_index(raw: DataFrame, path: str) -> None:
-    """Store the index of ``raw`` reports.  A fragment that most reports hold is spread over several files."""
-    write_dataset(fragments(raw).repartitionByRange("fragment", "report_id").sortWithinPartitions("fragment", "report_id"), path)
+    """Store the index of ``raw`` reports, each file sorted by fragment."""
+    write_dataset(fragments(raw).sortWithinPartitions("fragment"), path)
 
 
 def reports_with(index: DataFrame, terms: list[str]) -> DataFrame:
@@ -48,11 +88,13 @@ def reports_with(index: DataFrame, terms: list[str]) -> DataFrame:
         wanted = wanted | F.col("fragment").startswith(fragment)
     parts = F.array(*[F.struct(F.lit(number).alias("term"), F.lit(start).alias("start"), F.lit(fragment).alias("fragment"),
                                F.lit(needed).alias("needed")) for number, start, fragment, needed in asked])
-    met = index.filter(wanted).select(
-        "report_id", "places", F.explode(F.filter(parts, lambda p: F.col("fragment").startswith(p["fragment"]))).alias("part"))
-    at = met.select("report_id", "part.term", "part.needed", "part.start", F.explode("places").alias("place"))
+    met = index.filter(wanted).select(F.explode(F.filter(parts, lambda p: F.col("fragment").startswith(p["fragment"]))).alias("part"),
+                                      F.arrays_zip("report_ids", "places").alias("found"))
+    at = met.select("part.term", "part.needed", "part.start", F.explode("found").alias("at")).select(
+        "term", "needed", "start", "at.report_ids", "at.places").toDF("term", "needed", "start", "report_id", "place")
+    # Rows that repeat a report repeat its fragments, so each part of a term counts once.
     held = at.groupBy("report_id", "term", "needed", (F.col("place") - F.col("start")).alias("begins")).agg(
-        F.count("start").alias("n")).filter("n = needed")
+        F.count_distinct("start").alias("n")).filter("n = needed")
     return held.groupBy("report_id").agg(F.count_distinct("term").alias("n")).filter(F.col("n") == len(terms)).select("report_id")
 
 

@@ -25,18 +25,22 @@ def _running(keys, time, desc=False):
     return _w(keys, time, desc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def month_spine(spans: DataFrame, keys: list[str], lo: str, hi: str, out: str = "date") -> DataFrame:
-    """Month-end dates from ``lo`` to ``hi`` (both month ends) per key row."""
-    months = F.sequence(F.trunc(F.col(lo), "month"), F.trunc(F.col(hi), "month"), F.expr("INTERVAL 1 MONTH"))
-    return spans.select(*keys, F.explode(months).alias("_m")).select(*keys, F.last_day("_m").alias(out))
-
-
 def resample_monthly(df: DataFrame, cols: list[str], keys: list[str] | None = None, time: str = "date") -> DataFrame:
-    """Month-end means per series from its first to last month; empty inner months are NULL."""
+    """Month-end means per series from its first to last month; empty inner months are NULL.
+
+    Each month also gives the empty months up to the next one, so ``df`` is
+    read once.  Rows without a series have their months but no means.
+    """
     keys = keys or DEFAULT_KEYS
     monthly = df.groupBy(*keys, F.last_day(time).alias(time)).agg(*[F.avg(c).alias(c) for c in cols])
-    spans = monthly.groupBy(*keys).agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
-    return month_spine(spans, keys, "_lo", "_hi", time).join(monthly, [*keys, time], "left")
+    following = F.lead(time).over(_w(keys, time))
+    first = F.trunc(time, "month")
+    months = F.sequence(first, F.coalesce(F.add_months(F.trunc(following, "month"), -1), first), F.expr("INTERVAL 1 MONTH"))
+    known = F.last_day("_m") == F.col(time)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    return (monthly.filter(F.col(time).isNotNull()).withColumn("_months", months).withColumn("_m", F.explode("_months"))
+            .select(*keys, F.last_day("_m").alias(time), *[F.when(known, F.col(c)).alias(c) for c in cols]))
 
 
 def interpolate_linear(df: DataFrame, cols: list[str], keys: list[str] | None = None,

@@ -150,15 +150,17 @@ def outbreak_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("probability") >= 0.5).cast("int").alias("prediction"))
 
 
-def train_outbreak_model(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
+def train_outbreak_model(spark: SparkSession, data_dir: str, bundle_path: str | None = None,
+                         filled: DataFrame | None = None) -> DataFrame:
     """Train the network and the classifier, tune trees and threshold on validation months, save a bundle.
 
     The bundle folder holds the MLlib classifier, the network weights and
-    scaling, the feature list, the lookback and the threshold.  Returns one
-    row describing the saved bundle.
+    scaling, the feature list, the lookback and the threshold.  ``filled`` is
+    the monthly series of ``data_dir`` if the caller has it.  Returns one row
+    describing the saved bundle.
     """
     bundle_path = bundle_path or run_folder(spark, "outbreak-bundle")
-    filled = _filled(spark, data_dir)
+    filled = filled if filled is not None else _filled(spark, data_dir)
     stacked, network = _stacked(filled, disasters=_disasters(spark, data_dir))
     stacked = stacked.checkpoint(eager=True)
     model = _fit_classifier(stacked, tuned=True)
@@ -179,19 +181,21 @@ def train_outbreak_model(spark: SparkSession, data_dir: str, bundle_path: str |
         F.col("n").alias("test_rows"), F.col("f1").alias("test_f1"), F.col("accuracy").alias("test_accuracy"))
 
 
-def shared_bundle(spark: SparkSession, data_dir: str) -> str:
+def shared_bundle(spark: SparkSession, data_dir: str, filled: DataFrame | None = None) -> str:
     """The saved bundle for the current contents of ``data_dir``, trained once and then reused.
 
     Bundles live under the shared checkpoint folder, keyed by a fingerprint of
     the input tables and the settings, so scoring and explanation jobs load the model that the
     training job saved instead of retraining; new input data gets a new bundle.
+    A job that has the monthly series passes it as ``filled``, so that training
+    does not read the raw tables again.
     """
     inputs_used = [table_path(data_dir, t) for t in ("climate_readings", "case_reports", "disaster_events")]
     features = [*CLIMATE, TARGET, *series.SERIES_COLUMNS, *DISASTERS, "tuned trees", "summed gradients"]
     settings = hashlib.sha256(json.dumps([CLASSIFIER, LOOKBACK, features]).encode()).hexdigest()[:12]
     path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/bundles/{fingerprint(spark, inputs_used)}-{settings}"
     if not path_exists(spark, f"{path}/meta"):
-        train_outbreak_model(spark, data_dir, path).collect()
+        train_outbreak_model(spark, data_dir, path, filled).collect()
     return path
 
 
@@ -203,9 +207,9 @@ def load_bundle(spark: SparkSession, bundle_path: str):
 
 def predict_outbreaks(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Score panel rows with a saved bundle (the shared bundle of ``data_dir`` when none is given)."""
-    bundle_path = bundle_path or shared_bundle(spark, data_dir)
-    model, meta = load_bundle(spark, bundle_path)
-    stacked, _ = _stacked(_filled(spark, data_dir), meta["network"], _disasters(spark, data_dir))
+    filled = _filled(spark, data_dir)
+    model, meta = load_bundle(spark, bundle_path or shared_bundle(spark, data_dir, filled))
+    stacked, _ = _stacked(filled, meta["network"], _disasters(spark, data_dir))
     scored = ml.outbreak_probability(model, stacked)
     return scored.select("location_key", "date", "probability",
                          (F.col("probability") >= meta["threshold"]).alias("outbreak"))
@@ -218,8 +222,9 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 12, bund
     prediction, clipped to the observed range, enters the next window together
     with the climate of the same month a year before.
     """
-    _, meta = load_bundle(spark, bundle_path or shared_bundle(spark, data_dir))
-    filled = _filled(spark, data_dir).na.drop(subset=CLIMATE + [TARGET])
+    filled = _filled(spark, data_dir)
+    _, meta = load_bundle(spark, bundle_path or shared_bundle(spark, data_dir, filled))
+    filled = filled.na.drop(subset=CLIMATE + [TARGET])
     bounds = filled.agg(F.min(TARGET).alias("lo"), F.max(TARGET).alias("hi")).first()
 
     def in_order(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
@@ -288,8 +293,9 @@ def write_forecast_errors(spark: SparkSession, data_dir: str, path: str) -> None
 
 
 def _trained_classifier(spark, data_dir):
-    model, meta = load_bundle(spark, shared_bundle(spark, data_dir))
-    stacked, _ = _stacked(_filled(spark, data_dir), meta["network"], _disasters(spark, data_dir))
+    filled = _filled(spark, data_dir)
+    model, meta = load_bundle(spark, shared_bundle(spark, data_dir, filled))
+    stacked, _ = _stacked(filled, meta["network"], _disasters(spark, data_dir))
     return stacked.checkpoint(eager=True), model, meta["features"]
 
 

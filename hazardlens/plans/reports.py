@@ -64,7 +64,7 @@ def search_reports(spark: SparkSession, data_dir: str, text: str = "river water"
 def search_report_index(spark: SparkSession, data_dir: str, text: str = "river water", severity: str = "high") -> DataFrame:
     """The same search through a stored index, which is written anew only when the reports' table has changed."""
     version = fingerprint(spark, [table_path(data_dir, "emergency_reports")])
-    path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/report-index/{version}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/hazardlens/report-fragments/{version}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
         report_index.write_report_index(inputs.raw(spark, data_dir, "emergency_reports"), path)
     return report_index.search_index(apply_status_updates(spark, data_dir), spark.read.parquet(path), text, severity=severity)

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from hazardlens.llm import (chunk_encoding, licence_scan, near_duplicates, quality_classifier, quality_rules, source_mix,
                             token_store, vector_links, web_archive)
 from hazardlens.llm.text_features import LinearModel, SIZE
+from hazardlens.llm.files import stored
 from hazardlens.session import run_folder
 
 DOCS = "doc_id bigint, text string, source string, score int, own int, band string"
@@ -229,6 +230,21 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.n_shingles for r in kept.collect()) == ["a", "d", "e", "f", "g"]
 
 
+def test_texts_move_once_to_leave_out_copies(spark):
+    rows = [(4, "one text", "en"), (4, "one text", "en"), (None, "another", "en")]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        table = stored(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "test-documents")
+        plan = near_duplicates.keep_one_of_each(spark, table, "")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum("FileScan parquet" in line and "text#" in line for line in plan.splitlines()) == 1
+
+
 def test_pages_without_an_id_and_repeated_vectors(spark):
     pages = spark.createDataFrame([(None, "http://a.org", "x"), (1, "http://a.org", "x")], "page_id bigint, url string, html string")
     folder = run_folder(spark, "test-archives")

@@ -142,6 +142,19 @@ def test_saved_bundle_gives_the_trained_probabilities(spark, small_dir, scratch_
     assert all(abs(trained[k] - again[k]) < 1e-9 for k in trained)
 
 
+def test_training_for_a_forecast_reads_the_raw_tables_once(spark, small_dir, monkeypatch):
+    read, given = [], []
+    filled = models._filled
+    monkeypatch.setattr(models, "_filled", lambda *args: read.append(filled(*args)) or read[-1])
+    monkeypatch.setattr(models, "path_exists", lambda spark, path: False)
+    monkeypatch.setattr(models, "load_bundle", lambda spark, path: (None, {"network": None}))
+    monkeypatch.setattr(ml, "mlp_roll", lambda rows, *_: rows.selectExpr("location_key", "dates", "array(0D) AS values"))
+    monkeypatch.setattr(models, "train_outbreak_model",
+                        lambda spark, data_dir, path, filled: given.append(filled) or spark.range(1))
+    models.recursive_forecast(spark, small_dir)
+    assert len(read) == 1 and given == read
+
+
 def test_neighbours_are_exact_over_many_blocks(spark):
     rng = np.random.default_rng(5)
     points = np.concatenate([rng.normal(c, 1, (40, 3)) for c in (0, 30, 60)] + [np.zeros((30, 3))])

@@ -59,6 +59,18 @@ def test_empty_table_and_pushdown(spark, texts, scratch_dir):
     assert "PushedFilters: [In(fragment, [riv,ver])" in plan
 
 
+def test_index_is_built_without_moving_rows(spark, texts, monkeypatch):
+    plan = report_index.fragments(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
+    whole = {r.fragment: sorted(zip(r.report_ids, r.places)) for r in report_index.fragments(texts.coalesce(1)).collect()}
+    assert whole["ana"] == [(1, 1), (2, 2), (2, 4), (6, 7), (6, 7), (6, 9), (6, 9)]
+    monkeypatch.setattr(report_index, "SLICE", 20)
+    sliced = {}
+    for r in report_index.fragments(texts.coalesce(1)).collect():
+        sliced.setdefault(r.fragment, []).extend(zip(r.report_ids, r.places))
+    assert {f: sorted(found) for f, found in sliced.items()} == whole
+
+
 def test_search_job_on_the_odd_sample(spark, odd_dir):
     for text, severity in [("e", "low"), ("river water", "high")]:
         expected = jobs.search_reports(spark, odd_dir, text, severity).orderBy("rank").collect()

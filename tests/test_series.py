@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from hazardlens.operators import series
+from hazardlens.plans import series as jobs
 
 
 def _panel(spark, values, key="a"):
@@ -59,6 +60,18 @@ def test_seasonal_replay(spark):
     assert got[0].date == dt.date(2020, 4, 30)
 
 
+def test_resample_reads_its_rows_once(spark, small_dir):
+    rows = [("a", dt.date(2020, 11, 5), 1.0), ("a", dt.date(2021, 2, 20), 3.0), (None, dt.date(2020, 1, 1), 5.0),
+            (None, dt.date(2020, 3, 1), 5.0), ("b", None, 7.0)]
+    got = series.resample_monthly(spark.createDataFrame(rows, "location_key string, date date, v double"), ["v"])
+    assert sorted((r.location_key or "", r.date, r.v) for r in got.collect()) == [
+        ("", dt.date(2020, 1, 31), None), ("", dt.date(2020, 2, 29), None), ("", dt.date(2020, 3, 31), None),
+        ("a", dt.date(2020, 11, 30), 1.0), ("a", dt.date(2020, 12, 31), None), ("a", dt.date(2021, 1, 31), None),
+        ("a", dt.date(2021, 2, 28), 3.0)]
+    plan = jobs.resample_monthly(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+
+
 def test_resample_keeps_inner_empty_months(spark):
     rows = [("a", dt.date(2020, 1, 5), 1.0), ("a", dt.date(2020, 1, 20), 3.0), ("a", dt.date(2020, 3, 1), 5.0)]
     df = spark.createDataFrame(rows, "location_key string, date date, v double")
