@@ -5,13 +5,15 @@ between the fields.  The index holds, for every three characters that follow
 one another, the reports and the places where they stand; the last two
 characters of a text are held as shorter fragments.  A term stands in a report
 where all its fragments stand at the right distances, so matches are exact
-without the texts.  Each task indexes the reports it reads and sorts its part
-by fragment, so no text or fragment moves between tasks: a search reads only
-the places of each part that hold the fragments asked for.
+without the texts.  Reports are dealt evenly before they are indexed, however the
+table is stored, and each task sorts its part by fragment.  Fragments, which
+take far more room than the texts, never move: a search reads only the places
+of each part that hold the fragments asked for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,8 @@ from hazardlens.sources.tables import write_dataset
 LENGTH = 3
 #: Characters to index at once, which bounds the places in one row unless a single text is longer.
 SLICE = 1 << 20
+#: Reports in one part of a stored index.
+PART_ROWS = 10_000
 
 
 def _placed(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
@@ -71,8 +75,9 @@ def fragments(raw: DataFrame) -> DataFrame:
 
 
 def write_report_index(raw: DataFrame, path: str) -> None:
-    """Store the index of ``raw`` reports, each file sorted by fragment."""
-    write_dataset(fragments(raw).sortWithinPartitions("fragment"), path)
+    """Store the index of ``raw`` reports, each file sorted by fragment and made from about ``PART_ROWS`` reports."""
+    dealt = raw.select("report_id", *SEARCH_FIELDS).repartition(max(1, math.ceil(raw.count() / PART_ROWS)))
+    write_dataset(fragments(dealt).sortWithinPartitions("fragment"), path)
 
 
 def reports_with(index: DataFrame, terms: list[str]) -> DataFrame:

@@ -71,6 +71,14 @@ def test_index_is_built_without_moving_rows(spark, texts, monkeypatch):
     assert {f: sorted(found) for f, found in sliced.items()} == whole
 
 
+def test_a_table_in_one_partition_is_indexed_by_many_tasks(spark, texts, scratch_dir, monkeypatch):
+    monkeypatch.setattr(report_index, "PART_ROWS", 2)
+    report_index.write_report_index(texts.coalesce(1), f"{scratch_dir}/index")
+    index = spark.read.parquet(f"{scratch_dir}/index")
+    assert index.select("_metadata.file_path").distinct().count() > 1
+    assert sorted(r.report_id for r in report_index.reports_with(index, ["river", "water"]).collect()) == [1, 5]
+
+
 def test_search_job_on_the_odd_sample(spark, odd_dir):
     for text, severity in [("e", "low"), ("river water", "high")]:
         expected = jobs.search_reports(spark, odd_dir, text, severity).orderBy("rank").collect()
