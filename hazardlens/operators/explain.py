@@ -9,12 +9,14 @@
 * ``local_explanations``: LIME-style surrogates (Ribeiro et al., 2016) for
   many rows at once.  Each explained row draws its perturbations from the
   statistics of the background's quartile bins, scores them with the broadcast
-  trees and fits a weighted ridge regression, all within the row's own task:
-  nothing is shuffled.
+  trees and fits a weighted ridge regression, all within the row's own task.
+  Only the explained rows move, to spread them over tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 
 from hazardlens.session import run_folder, ship_package
 
+#: Rows that one task explains by local surrogates.
+ROWS_PER_TASK = 100
+
 
 # --------------------------------------------------------------------------- tree structure
 
@@ -251,6 +256,8 @@ def local_explanations(rows: DataFrame, background: DataFrame, model, features_c
 
     Each row gets ``samples`` perturbations, the first being the row itself,
     from a generator seeded by ``seed`` and the row's id, so reruns agree.
+    Rows are dealt evenly over tasks first: each is small but takes long, and
+    a small table may come in a single partition.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -268,4 +275,5 @@ def local_explanations(rows: DataFrame, background: DataFrame, model, features_c
 
     explained = rows.select(row_id, F.abs(F.xxhash64(F.lit(seed), row_id) % (1 << 62)).alias("_seed"),
                             F.col(features_col).cast("array<double>").alias(features_col))
-    return explained.mapInPandas(run, f"{row_id} {dict(rows.dtypes)[row_id]}, rank int, feature string, weight double")
+    dealt = explained.repartition(max(1, math.ceil(rows.count() / ROWS_PER_TASK)))
+    return dealt.mapInPandas(run, f"{row_id} {dict(rows.dtypes)[row_id]}, rank int, feature string, weight double")

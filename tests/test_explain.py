@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from hazardlens.operators import explain
 from hazardlens.operators.explain import expected_value, global_importance, margin_shap, tree_shap
 
 
@@ -85,7 +86,7 @@ def test_spark_shap_adds_up_to_mllib_margin(spark):
     np.testing.assert_allclose(sums.loc[raw.index], raw["m"], atol=1e-9)
 
 
-def test_local_surrogates_name_the_deciding_feature(spark):
+def test_local_surrogates_name_the_deciding_feature(spark, monkeypatch):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.sql import functions as F
@@ -108,6 +109,11 @@ def test_local_surrogates_name_the_deciding_feature(spark):
     assert len(first) == 5 and all(r["feature"] == "decides" and r["weight"] > 0.05 for r in first)
     assert sorted(out.collect()) == sorted(local_explanations(some, df, model, "features", "id", names).collect())
     assert out.filter("feature = 'constant'").agg(F.max(F.abs("weight"))).first()[0] < 1e-9
+    # Rows from one partition are explained by several tasks, with the same result.
+    monkeypatch.setattr(explain, "ROWS_PER_TASK", 2)
+    spread = local_explanations(some.coalesce(1), df, model, "features", "id", names)
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(spread.collect()) == sorted(out.collect())
 
 
 def test_global_importance_ranks_mean_absolute_values(spark):
