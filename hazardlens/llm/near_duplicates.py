@@ -209,12 +209,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Of rows that repeat an id one stays.  Rows without an id are told apart by
     their text and come after all others.
     """
-    # Ids of the corpus stay below those made from a text.  Neither is ever null, also by their type: both joins with
-    # the repeated ids below then need the same rows, and Spark moves the texts once for the two.
+    # Ids of the corpus stay below those made from a text.  Texts move once, to the task of their id, where rows are left
+    # out and repeated ids are found together.
     by_text = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 61) - 1))
     named = docs.withColumn("_near_id", F.coalesce(F.col("doc_id").cast("bigint"), by_text))
     groups = stored(near_duplicates(named.select(F.col("_near_id").alias("doc_id"), "text")), "near-groups")
-    kept = named.join(groups.filter("NOT kept").select(F.col("doc_id").alias("_near_id")), "_near_id", "left_anti")
-    repeated = groups.groupBy(F.col("doc_id").alias("_near_id")).count().filter("count > 1").select("_near_id")
-    once = kept.join(repeated, "_near_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "_near_id", "left_semi").dropDuplicates(["_near_id"])).select(*docs.columns)
+    copies = groups.filter("NOT kept").select(F.col("doc_id").alias("_near_id"))
+    return named.join(copies, "_near_id", "left_anti").dropDuplicates(["_near_id"]).select(*docs.columns)

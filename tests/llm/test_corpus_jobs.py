@@ -245,6 +245,19 @@ def test_texts_move_once_to_leave_out_copies(spark):
     assert sum("FileScan parquet" in line and "text#" in line for line in plan.splitlines()) == 1
 
 
+def test_texts_move_as_often_for_few_copies_as_for_many(spark):
+    rows = [(4, "one text", "en"), (4, "one text", "en"), (None, "another", "en")]
+    table = stored(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "test-documents")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit in ("10m", "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            plan = near_duplicates.keep_one_of_each(spark, table, "")._jdf.queryExecution().executedPlan().toString()
+            assert sum("FileScan parquet" in line and "text#" in line for line in plan.splitlines()) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_pages_without_an_id_and_repeated_vectors(spark):
     pages = spark.createDataFrame([(None, "http://a.org", "x"), (1, "http://a.org", "x")], "page_id bigint, url string, html string")
     folder = run_folder(spark, "test-archives")
