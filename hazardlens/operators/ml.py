@@ -19,7 +19,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -406,10 +407,16 @@ def mlp_roll(df: DataFrame, model: dict, low: float, high: float) -> DataFrame:
 def fit_boosted_trees(train: DataFrame, features_col: str = "features", label: str = "label",
                       trees: int = 200, depth: int = 5, rate: float = 0.1, seed: int = 42,
                       subsample: float = 1.0, feature_subset: str = "all"):
-    """MLlib gradient-boosted trees with log loss."""
-    data = train.withColumn("_label", F.col(label).cast("double"))
+    """MLlib gradient-boosted trees with log loss.
+
+    Every tree takes several jobs, so the rows are made once and checkpointed
+    before the first.
+    """
+    checkpoint_root(train.sparkSession)
+    data = train.select(features_col, F.col(label).cast("double").alias("_label"))
     if dict(data.dtypes)[features_col].startswith("array"):
         data = data.withColumn(features_col, array_to_vector(features_col))
+    data = data.checkpoint(eager=True)
     return GBTClassifier(featuresCol=features_col, labelCol="_label", maxIter=trees, maxDepth=depth,
                          stepSize=rate, seed=seed, subsamplingRate=subsample,
                          featureSubsetStrategy=feature_subset, lossType="logistic").fit(data)
@@ -422,6 +429,23 @@ def best_tree_count(model, df: DataFrame, features_col: str = "features", label:
     return 1 + int(np.argmin(losses))
 
 
+def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model with only its first ``count`` trees.
+
+    Boosting never changes an earlier tree, so this is what a fit of ``count``
+    trees on the same rows gives.
+    """
+    context, fitted = SparkContext.getOrCreate(), model._java_obj
+    count = min(count, model.getNumTrees)
+    trees = context._gateway.new_array(context._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
+    weights = context._gateway.new_array(context._jvm.double, count)
+    for i in range(count):
+        trees[i], weights[i] = fitted.trees()[i], fitted.treeWeights()[i]
+    kept = GBTClassificationModel(context._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        fitted.uid(), trees, weights))
+    return kept.setFeaturesCol(model.getFeaturesCol())
+
+
 def outbreak_probability(model, df: DataFrame, features_col: str = "features") -> DataFrame:
     data = df
     if dict(df.dtypes)[features_col].startswith("array"):

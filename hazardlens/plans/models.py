@@ -136,8 +136,7 @@ def _fit_classifier(stacked: DataFrame, tuned: bool = False):
     later = stacked.filter((F.col("split") == "validation") & F.col("label").isNotNull())
     if not tuned or later.isEmpty():
         return model
-    best = ml.best_tree_count(model, later)
-    return ml.fit_boosted_trees(balanced, "features", "label", **{**CLASSIFIER, "trees": best})
+    return ml.first_trees(model, ml.best_tree_count(model, later))
 
 
 def outbreak_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,6 +142,38 @@ def test_saved_bundle_gives_the_trained_probabilities(spark, small_dir, scratch_
     assert all(abs(trained[k] - again[k]) < 1e-9 for k in trained)
 
 
+def test_fitting_trees_makes_the_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(label):
+        made.add(1)
+        return label
+
+    rows = spark.createDataFrame([([float(k), float(k % 7)], int(k % 7 > 3)) for k in range(60)],
+                                 "features array<double>, label int")
+    ml.fit_boosted_trees(rows.withColumn("label", counted("label")), trees=3, depth=2)
+    assert made.value == 60
+
+
+def test_tuned_classifier_is_the_start_of_one_fit(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(f"c{k % 4}", dt.date(2020, 1, 1) + dt.timedelta(days=k), "validation" if k % 5 == 0 else "train",
+             int(x[0] + 0.5 * x[1] > 0.4), x.tolist()) for k, x in enumerate(rng.normal(size=(200, 3)))]
+    stacked = spark.createDataFrame(rows, "location_key string, date date, split string, label int, features array<double>")
+    fits, fit = [], ml.fit_boosted_trees
+    monkeypatch.setattr(models, "CLASSIFIER", {"trees": 6, "depth": 2, "rate": 0.1, "seed": 42})
+    monkeypatch.setattr(ml, "fit_boosted_trees", lambda *args, **settings: fits.append((args, settings)) or fit(*args, **settings))
+    monkeypatch.setattr(ml, "best_tree_count", lambda model, later: 2)
+    tuned = models._fit_classifier(stacked, tuned=True)
+    (args, settings), = fits
+    shorter = fit(*args, **{**settings, "trees": 2})
+    assert tuned.getNumTrees == 2 and list(tuned.treeWeights) == list(shorter.treeWeights)
+    got, wanted = [[r["probability"] for r in ml.outbreak_probability(m, stacked).orderBy("date").collect()]
+                   for m in (tuned, shorter)]
+    assert np.allclose(got, wanted, atol=1e-9)
+
+
 def test_training_for_a_forecast_reads_the_raw_tables_once(spark, small_dir, monkeypatch):
     read, given = [], []
     filled = models._filled
